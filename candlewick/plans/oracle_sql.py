@@ -477,6 +477,29 @@ SELECT model_variant, n_scored, n_correct, accuracy,
                 > (SELECT accuracy FROM v WHERE model_variant = 'champion'), false) AS promote
 FROM v"""
 
+TICK_STREAM_DECODE = "WITH" + _TICKS + """
+SELECT msg_partition, msg_offset, msg_key, crypto_id, symbol, price_usd, market_cap, volume_24h, change_24h_percent,
+       last_updated, fetch_time, broker_time
+FROM ticks"""
+
+MESSAGE_COUNTS_STREAM = "WITH" + _TICKS + """
+SELECT crypto_id, count(*) AS n_ticks, max(fetch_time) AS last_fetch_time FROM valid GROUP BY crypto_id"""
+
+LATENCY_MEAN_STREAM = LATENCY_MEAN.replace(""",
+       CASE WHEN avg(l.latency_s) < 0.05 THEN 0 WHEN avg(l.latency_s) < 0.1 THEN 1 ELSE 2 END AS band""", "")
+
+PRICE_WINDOW_STREAM = "WITH" + _TICKS + """
+SELECT crypto_id, time_bucket(INTERVAL 1 MINUTE, fetch_time) AS window_start, avg(price_usd) AS mean_price,
+       count(*) AS n_ticks, arg_min(price_usd, (fetch_time, msg_offset, msg_partition)) AS open,
+       arg_max(price_usd, (fetch_time, msg_offset, msg_partition)) AS close
+FROM valid WHERE fetch_time IS NOT NULL GROUP BY 1, 2"""
+
+AB_ROUTE = "WITH" + _SEQ + """
+SELECT msg_partition, msg_offset, crypto_id,
+       CASE WHEN CAST(('0x' || substr(md5('42:' || msg_partition || ':' || msg_offset), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.8
+            THEN 'champion' ELSE 'challenger' END AS model_variant
+FROM seq WHERE n >= 25"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL for every job whose result SQL can state."""
@@ -501,5 +524,7 @@ def oracle_queries() -> dict[str, str]:
         "direction_name": DIRECTION_NAME, "prediction_counts": PREDICTION_COUNTS,
         "latency_histogram": LATENCY_HISTOGRAM, "latency_mean": LATENCY_MEAN, "ab_counts": AB_COUNTS,
         "ab_ratio": AB_RATIO, "classification_metrics": CLASSIFICATION_METRICS, "class_report": CLASS_REPORT,
-        "challenger_promotion": CHALLENGER_PROMOTION,
+        "challenger_promotion": CHALLENGER_PROMOTION, "tick_stream_decode": TICK_STREAM_DECODE,
+        "message_counts_stream": MESSAGE_COUNTS_STREAM, "latency_mean_stream": LATENCY_MEAN_STREAM,
+        "price_window_stream": PRICE_WINDOW_STREAM, "ab_route": AB_ROUTE,
     }
