@@ -21,11 +21,23 @@ from candlewick.operators.monitoring import direction_label_name
 from candlewick.schemas import MODEL_INPUTS
 
 SEED = 42
-ROWS_PER_TRAINING_PARTITION = 200_000
+ROWS_PER_TRAINING_PARTITION = 500_000
+MIN_ROWS_PER_TRAINING_TASK = 1_000
+
+
+def training_partitions(train: DataFrame) -> int:
+    """Partitions for tree learning: one job runs per tree level, so tiny inputs use few tasks,
+    mid-sized ones every core, and large ones about half a million rows per task."""
+    n_rows = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TRAINING_TASK)),
+               math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
 CLASSES = [-1, 0, 1]
 
 # Forest settings of the direction model.
 FOREST = {"numTrees": 200, "maxDepth": 15, "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"}
+# Learner settings that change speed, not the model: node ids cached between levels, larger node batches.
+FOREST_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 # Boosting settings of the alternative model.
 BOOSTED = {"maxIter": 100, "maxDepth": 10, "stepSize": 0.1}
 
@@ -119,7 +131,7 @@ def class_weights(rows: DataFrame, label: str = "target") -> DataFrame:
 
 def _classifier(kind: str, params: dict, weighted: bool):
     if kind == "forest":
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=SEED, **params)
+        rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=SEED, **FOREST_SPEED, **params)
         if weighted:
             rf.setWeightCol("weight")
         return rf
@@ -136,9 +148,7 @@ def fit_direction_model(train: DataFrame, kind: str = "forest", params: dict | N
     params = dict(FOREST if kind == "forest" else BOOSTED) if params is None else params
     weighted = (kind == "forest") if weighted is None else weighted
     stats = scaler_stats(train, inputs)
-    # Tree learners run one job per level; small inputs do better in few partitions.
-    n_rows = train.count()
-    data = train.coalesce(max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))
+    data = train.repartition(training_partitions(train))
     data = data.withColumn("label", (F.col("target") + 1).cast("double"))
     if weighted:
         w = class_weights(train).select("target", "weight")

@@ -46,6 +46,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its pandas functions.
+
+    Zips the package once per application into the checkpoint root and adds
+    it with ``addPyFile``. When that root is a remote file system the package
+    is expected on the workers already (installed, or passed with
+    ``--py-files``).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = f"{run_folder(spark, 'python')}"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        return
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, "candlewick"), "zip", os.path.dirname(pkg), "candlewick")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
