@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUFFER_SIZE = 100
@@ -147,33 +147,72 @@ def atr(prices: Column, k: int = 13) -> Column:
     return F.when(F.size(prices) >= k + 1, mean(F.transform(d, F.abs))).otherwise(F.lit(0.0))
 
 
-def live_features(prices: Column) -> dict[str, Column]:
-    """All live model inputs and averages, by name, from the price array."""
-    p = current(prices)
-    s5, s15, s24, s50 = sma(prices, 5), sma(prices, 15), sma(prices, 24), sma_50(prices)
-    m = macd(prices)
-    return {
+LIVE_FEATURES = ["current_price", "sma_5", "sma_15", "sma_24", "sma_50", "sma_ratio_5_15", "sma_ratio_5_24",
+                 "price_to_sma_5", "price_to_sma_50", "rsi", "momentum_5", "momentum_12", "momentum_24",
+                 "volatility_5", "volatility_24", "price_change_1h", "price_change_4h", "price_change_24h",
+                 "roc_5", "roc_12", "macd", "macd_signal", "macd_histogram", "bb_position", "atr", "volume_ratio"]
+
+
+def _sq_dev_mean(a: str, mu: str) -> Column:
+    """Mean squared deviation of array column ``a`` from the scalar column ``mu``."""
+    return F.aggregate(F.col(a), F.lit(0.0), lambda acc, x: acc + (x - F.col(mu)) * (x - F.col(mu))) / F.size(a)
+
+
+def add_live_features(df: DataFrame, prices: str = "prices") -> DataFrame:
+    """Add every live model input and average, computed from the price-array column.
+
+    Projections are staged so that each window mean, deviation and kernel
+    sum is evaluated once per tick and later columns only reference it.
+    """
+    arr = F.col(prices)
+    n = F.size(arr)
+    p = current(arr)
+    s1 = df.withColumns({
         "current_price": p,
-        "sma_5": s5, "sma_15": s15, "sma_24": s24, "sma_50": s50,
-        "sma_ratio_5_15": safe_ratio(s5, s15, s5),
-        "sma_ratio_5_24": safe_ratio(s5, s24, s5),
-        "price_to_sma_5": safe_ratio(p, s5),
-        "price_to_sma_50": safe_ratio(p, s50),
-        "rsi": rsi(prices),
-        "momentum_5": momentum(prices, 5),
-        "momentum_12": momentum(prices, 12),
-        "momentum_24": momentum_24(prices),
-        "volatility_5": volatility(prices, 5),
-        "volatility_24": volatility(prices, 24),
-        "price_change_1h": price_change(prices, 1),
-        "price_change_4h": price_change(prices, 4),
-        "price_change_24h": price_change(prices, 24),
-        "roc_5": roc(prices, 4),
-        "roc_12": roc(prices, 11),
-        "macd": m,
-        "macd_signal": m * 0.8,
-        "macd_histogram": m - m * 0.8,
-        "bb_position": bb_position(prices),
-        "atr": atr(prices),
+        "sma_5": sma(arr, 5), "sma_15": sma(arr, 15), "sma_24": sma(arr, 24),
+        "_sma50": F.when(n >= 50, mean(tail(arr, 50))),
+        "_d14": F.when(n >= 15, steps(tail(arr, 15))),
+        "_d13": F.when(n >= 14, steps(tail(arr, 14))),
+        "_r5": F.when(n >= 6, returns(tail(arr, 6))),
+        "_r24": F.when(n >= 25, returns(tail(arr, 24 + 1))),
+        "_t20": F.when(n >= 20, tail(arr, 20)),
+        "_k12": F.when(n >= 12, kernel_mean(arr, 12)),
+        "_k26": F.when(n >= 26, kernel_mean(arr, 26)),
+        "momentum_5": momentum(arr, 5), "momentum_12": momentum(arr, 12),
+        "_m24": momentum(arr, 24), "_n": n,
+        "price_change_1h": price_change(arr, 1), "price_change_4h": price_change(arr, 4),
+        "price_change_24h": price_change(arr, 24),
+        "roc_5": roc(arr, 4), "roc_12": roc(arr, 11),
+    })
+    gl = F.aggregate(F.col("_d14"), F.struct(F.lit(0.0).alias("g"), F.lit(0.0).alias("l")),
+                     lambda a, x: F.struct((a["g"] + F.greatest(x, F.lit(0.0))).alias("g"),
+                                           (a["l"] + F.greatest(-x, F.lit(0.0))).alias("l")))
+    s2 = s1.withColumns({
+        "sma_50": F.when(F.col("_n") >= 50, F.col("_sma50")).otherwise(F.col("sma_24")),
+        "_gl": gl,
+        "_mu5": mean(F.col("_r5")), "_mu24": mean(F.col("_r24")), "_mu20": mean(F.col("_t20")),
+        "_flat20": F.array_max("_t20") == F.array_min("_t20"),
+        "atr": F.when(F.col("_n") >= 14, mean(F.transform("_d13", F.abs))).otherwise(F.lit(0.0)),
+        "momentum_24": (F.when(F.col("_n") < 24, F.col("momentum_12")).when(F.col("_n") == 24, F.lit(None).cast("double"))
+                        .otherwise(F.col("_m24"))),
+        "macd": F.when(F.col("_n") >= 26, F.col("_k12") - F.col("_k26")).otherwise(F.lit(0.0)),
+    })
+    g, loss = F.col("_gl")["g"], F.col("_gl")["l"]
+    s3 = s2.withColumns({
+        "sma_ratio_5_15": safe_ratio(F.col("sma_5"), F.col("sma_15"), F.col("sma_5")),
+        "sma_ratio_5_24": safe_ratio(F.col("sma_5"), F.col("sma_24"), F.col("sma_5")),
+        "price_to_sma_5": safe_ratio(F.col("current_price"), F.col("sma_5")),
+        "price_to_sma_50": safe_ratio(F.col("current_price"), F.col("sma_50")),
+        "rsi": F.when(F.col("_n") >= 15, F.when(loss == 0.0, F.lit(100.0)).otherwise(g * 100.0 / (g + loss))),
+        "volatility_5": F.sqrt(_sq_dev_mean("_r5", "_mu5")),
+        "volatility_24": F.sqrt(_sq_dev_mean("_r24", "_mu24")),
+        "_sd20": F.sqrt(_sq_dev_mean("_t20", "_mu20")),
+        "macd_signal": F.col("macd") * 0.8,
+        "macd_histogram": F.col("macd") - F.col("macd") * 0.8,
         "volume_ratio": F.lit(1.0),
-    }
+    })
+    lower = F.col("_mu20") - F.col("_sd20") * 2.0
+    bb = F.try_divide(F.col("current_price") - lower, F.col("_sd20") * 4.0)
+    s4 = s3.withColumn("bb_position", F.when((F.col("_n") >= 20) & ~F.col("_flat20"), bb).otherwise(F.lit(0.5)))
+    return s4.drop("_sma50", "_d14", "_d13", "_r5", "_r24", "_t20", "_k12", "_k26", "_m24", "_n", "_gl", "_mu5",
+                   "_mu24", "_mu20", "_flat20", "_sd20")

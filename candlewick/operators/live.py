@@ -40,10 +40,11 @@ def price_buffer(valid: DataFrame, size: int = lv.BUFFER_SIZE, block_rows: int =
 
 
 def with_live_features(buffered: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Add live indicator columns computed from ``prices``."""
-    feats = lv.live_features(F.col("prices"))
-    chosen = feats if names is None else {k: feats[k] for k in names}
-    return buffered.withColumns(chosen)
+    """Add live indicator columns computed from ``prices`` (all of them, or ``names``)."""
+    out = lv.add_live_features(buffered)
+    if names is None:
+        return out
+    return out.drop(*[c for c in lv.LIVE_FEATURES if c not in names])
 
 
 def live_features(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
