@@ -142,3 +142,37 @@ def hourly_feature_build(spark: SparkSession, data_dir: str, out: str | None = N
     path = out or run_folder(spark, "hourly_feature_build")
     write_features(feats, path)
     return spark.read.parquet(path)
+
+
+def training_scan(spark: SparkSession, data_dir: str, hourly_path: str | None = None,
+                  sparse_path: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Training rows from a written feature table: the hourly one with its 21 inputs, else the sparse
+    one with its 12, else an error.
+
+    Without paths, the hourly table is first written from the landed candles (CSV, partitioned by asset),
+    then read back with an explicit schema.
+    """
+    from candlewick.operators import sparse as SP_
+    from candlewick.schemas import SPARSE_FEATURES, SPARSE_MODEL_INPUTS
+    from candlewick.sources.sinks import feature_schema, read_features
+
+    keys = {"crypto_id": "string", "candle_time": "timestamp"}
+    if hourly_path is None and sparse_path is None:
+        hourly_path = run_folder(spark, "training_scan")
+        feats = _features(spark, data_dir).select(*KEYS, *HOURLY_FEATURES, "target")
+        write_features(feats, hourly_path, fmt=fmt)
+    for path, names, inputs_ in ((hourly_path, HOURLY_FEATURES + ["target"], MODEL_INPUTS),
+                                 (sparse_path, SPARSE_FEATURES, SPARSE_MODEL_INPUTS)):
+        if path is None:
+            continue
+        try:
+            table = read_features(spark, path, feature_schema(list(keys) + names, keys), fmt)
+            table.limit(1).collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                continue
+            raise
+        rows = H.complete_rows(table, inputs_)
+        return rows.select(*KEYS, F.array(*[F.col(c) for c in inputs_]).alias("features"),
+                           F.col("target").cast("int"))
+    raise FileNotFoundError("neither an hourly nor a sparse feature table was found")

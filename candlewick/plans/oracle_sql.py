@@ -500,6 +500,18 @@ SELECT msg_partition, msg_offset, crypto_id,
             THEN 'champion' ELSE 'challenger' END AS model_variant
 FROM seq WHERE n >= 25"""
 
+POINT_SINK = _LIVE + """,
+f AS (SELECT fetch_time AS point_time, crypto_id, msg_offset, msg_partition, unnest([
+        {'field_name': 'price', 'value': p},
+        {'field_name': 'market_cap', 'value': coalesce(market_cap, 0)},
+        {'field_name': 'volume_24h', 'value': coalesce(volume_24h, 0)},
+        {'field_name': 'change_24h', 'value': coalesce(change_24h_percent, 0)},
+        {'field_name': 'sma_5', 'value': sma_5}, {'field_name': 'sma_15', 'value': sma_15},
+        {'field_name': 'rsi', 'value': rsi}, {'field_name': 'volatility_5', 'value': volatility_5},
+        {'field_name': 'momentum_5', 'value': momentum_5}], recursive := true)
+      FROM l4)
+SELECT point_time, crypto_id, msg_offset, msg_partition, field_name, value FROM f WHERE value IS NOT NULL"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL for every job whose result SQL can state."""
@@ -526,5 +538,5 @@ def oracle_queries() -> dict[str, str]:
         "ab_ratio": AB_RATIO, "classification_metrics": CLASSIFICATION_METRICS, "class_report": CLASS_REPORT,
         "challenger_promotion": CHALLENGER_PROMOTION, "tick_stream_decode": TICK_STREAM_DECODE,
         "message_counts_stream": MESSAGE_COUNTS_STREAM, "latency_mean_stream": LATENCY_MEAN_STREAM,
-        "price_window_stream": PRICE_WINDOW_STREAM, "ab_route": AB_ROUTE,
+        "price_window_stream": PRICE_WINDOW_STREAM, "ab_route": AB_ROUTE, "point_sink": POINT_SINK,
     }
