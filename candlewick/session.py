@@ -34,10 +34,17 @@ def build_session(master: str | None = None, app_name: str = "candlewick",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder; a
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder. A
+    local-mode session without one gets a fresh private folder; on a cluster a
     job that needs durable intermediate state fails loudly without one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a private folder; a cluster must name a shared one.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="candlewick-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir or "
                            "SparkContext.setCheckpointDir to a shared path")
