@@ -152,7 +152,6 @@ def training_scan(spark: SparkSession, data_dir: str, hourly_path: str | None =
     Without paths, the hourly table is first written from the landed candles (CSV, partitioned by asset),
     then read back with an explicit schema.
     """
-    from candlewick.operators import sparse as SP_
     from candlewick.schemas import SPARSE_FEATURES, SPARSE_MODEL_INPUTS
     from candlewick.sources.sinks import feature_schema, read_features
 
