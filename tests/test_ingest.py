@@ -25,6 +25,7 @@ def messages(spark, values):
 
 
 def test_only_usable_ticks_pass(spark):
+    # Made-up messages; the fourth is JSON cut short on purpose.
     values = [tick("", 1.0), tick("a", None), tick("a", 0.0), '{"crypto_id": "a", "price_usd": 1', tick("a", -1.0),
               tick(..., 5.0), tick(" a", 2.0)]
     valid, rejected = TK.split_valid(TK.decode_ticks(messages(spark, values)))
@@ -44,6 +45,7 @@ def test_snapshot_metrics_absent_null_and_present(spark):
     payload = json.dumps({"a": {"usd": 10.0, "usd_market_cap": 1.0, "usd_24h_vol": 2.0, "usd_24h_change": 0.5,
                                 "last_updated_at": 1772325674},
                           "b": {"usd": None, "usd_market_cap": 3.0, "last_updated_at": 1772325674}, "c": {}})
+    # Snapshot 4 is the same payload cut short on purpose.
     rows = [(1, T0, 200, payload), (1, T0, 200, payload), (2, T0, 429, '{"error": "rate"}'), (3, T0, 504, None),
             (4, T0, 200, payload[:40])]
     snaps = spark.createDataFrame(rows, "snapshot_id long, fetched_at timestamp, http_status int, payload string")
@@ -59,7 +61,7 @@ def test_published_messages_decode_to_the_ticks(spark):
     snaps = spark.createDataFrame([(1, dt.datetime(2026, 3, 1, 1, 2, 3, 456789), 200, payload)],
                                   "snapshot_id long, fetched_at timestamp, http_status int, payload string")
     ticks = S.flatten_snapshots(snaps)
-    msgs = S.encode_ticks(ticks).withColumnsRenamed({"msg_value": "msg_value"})
+    msgs = S.encode_ticks(ticks)
     decoded = TK.decode_ticks(msgs.selectExpr("0 AS msg_partition", "0L AS msg_offset", "msg_key", "msg_value",
                                               "CAST(NULL AS TIMESTAMP) AS broker_time")).first()
     t = ticks.first()
@@ -68,6 +70,7 @@ def test_published_messages_decode_to_the_ticks(spark):
 
 
 def test_candle_responses_overlap_and_errors(spark):
+    # Made-up candle responses, including an error body and text that is not JSON.
     def body(close, hours):
         return json.dumps({"Response": "Success", "Data": {"Data": [
             {"time": 1765130400 + 3600 * h, "high": 2.0, "low": 1.0, "open": 1.5, "close": close,
