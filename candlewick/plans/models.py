@@ -57,7 +57,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.class_weights(_rows(spark, data_dir))
 
 
-def fit_and_evaluate(spark: SparkSession, rows: DataFrame, kind: str = "forest", params: dict | None = None):
+def fit_and_evaluate(spark: SparkSession, rows: DataFrame, kind: str = "forest", params: dict | None = None,
+                     inputs_: list[str] = MODEL_INPUTS):
     """Split, fit on the training side and score the test side.
 
     Returns ``(model, scored test rows, metrics dict)``. The scored rows are
@@ -71,14 +72,14 @@ def fit_and_evaluate(spark: SparkSession, rows: DataFrame, kind: str = "forest",
         raise ValueError("no complete training rows")
     train = split.filter(~F.col("is_test")).drop("is_test")
     test = split.filter(F.col("is_test")).drop("is_test")
-    model = MD.fit_direction_model(train, kind, params)
+    model = MD.fit_direction_model(train, kind, params, inputs=inputs_)
     path = run_folder(spark, f"{kind}_test_scores")
-    MD.score(test, model, kind).write.mode("overwrite").parquet(path)
+    MD.score(test, model, kind, inputs=inputs_).write.mode("overwrite").parquet(path)
     scored = spark.read.parquet(path)
     pairs = scored.select(F.col("target").alias("actual"), F.col("prediction").alias("predicted"))
     metrics = E.classification_metrics(pairs).drop("n").first().asDict()
     metrics.update(counts.asDict())
-    metrics["n_features"] = len(MODEL_INPUTS)
+    metrics["n_features"] = len(inputs_)
     split.unpersist()
     rows.unpersist()
     return model, scored, metrics
@@ -207,3 +208,29 @@ def challenger_promotion(spark: SparkSession, data_dir: str, models_root: str |
     if models_root is not None and result.filter(F.col("promote")).limit(1).count() > 0:
         X.promote(spark, models_root)
     return result
+
+
+def sparse_model_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the direction forest on the sparse profile's 12 inputs, for assets with short histories.
+
+    Used when no hourly feature table exists; the bundle records the sparse
+    profile and its input order so live scoring can tell the two apart.
+    """
+    from candlewick.operators import sparse as SP
+    from candlewick.schemas import SPARSE_MODEL_INPUTS
+
+    feats = SP.sparse_features(inputs.sparse_candles(spark, data_dir))
+    complete = H.complete_rows(feats, SPARSE_MODEL_INPUTS).select(*KEYS, *SPARSE_MODEL_INPUTS,
+                                                                   F.col("target").cast("int"))
+    path = run_folder(spark, "sparse_training_rows")
+    complete.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    model, _, m = fit_and_evaluate(spark, rows, "forest", inputs_=SPARSE_MODEL_INPUTS)
+    MD.save_bundle(spark, model, model_dir or run_folder(spark, "sparse_model"),
+                   {"profile": "sparse", "kind": "forest", "features": SPARSE_MODEL_INPUTS, "params": MD.FOREST,
+                    "metrics": m})
+    schema = ("accuracy double, precision_weighted double, recall_weighted double, f1_weighted double, "
+              "n_train_samples long, n_test_samples long, n_features long")
+    return spark.createDataFrame([tuple(m[k] for k in ["accuracy", "precision_weighted", "recall_weighted",
+                                                        "f1_weighted", "n_train_samples", "n_test_samples",
+                                                        "n_features"])], schema)
