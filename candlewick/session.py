@@ -57,27 +57,28 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that run its pandas functions.
+    """Make this package importable by Python workers that run its functions.
 
-    Zips the package once per application into the checkpoint root and adds
-    it with ``addPyFile``. When that root is a remote file system the package
-    is expected on the workers already (installed, or passed with
-    ``--py-files``).
+    Zips the package once per application into the shared checkpoint folder,
+    on whatever file system that is, and adds it with ``addPyFile``.
     """
+    import io
+    import pathlib
+    import zipfile
+
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import os
-    import shutil
-
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = f"{run_folder(spark, 'python')}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        return
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local, "candlewick"), "zip", os.path.dirname(pkg), "candlewick")
-    sc.addPyFile(archive)
+    package = pathlib.Path(__file__).resolve().parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{run_folder(spark, 'python')}/{package.name}.zip")
+    stream = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    stream.write(packed.getvalue())
+    stream.close()
+    sc.addPyFile(target.toString())
     _SHIPPED.add(sc.applicationId)
 
 
