@@ -123,9 +123,9 @@ def train(rows: DataFrame) -> ToxicityModel:
     aside = F.pmod(F.xxhash64("text", F.lit("calibrate")), F.lit(4)) == 0
     lexicons = _lexicons(rows.filter(~aside))
     table = stored(_with_features(rows, lexicons).select("_dense", "label", aside.alias("aside")), "toxicity-features")
-    trees = GBTClassifier(featuresCol="_dense", labelCol="label", predictionCol="_label", probabilityCol="_chance",
-                          rawPredictionCol="_raw", maxIter=12, maxDepth=3, stepSize=0.3, seed=5)
-    trees = trees.fit(table.filter("NOT aside").coalesce(4).cache())
+    trees = GBTClassifier(featuresCol="_dense", labelCol="label", predictionCol="_label", maxIter=12, maxDepth=3,
+                          stepSize=0.3, seed=5).setProbabilityCol("_chance").setRawPredictionCol("_raw")
+    trees = trees.fit(table.filter("NOT aside").coalesce(4))
     scored = trees.transform(table.filter("aside")).withColumn("_margin", vector_to_array("_chance")[1])
     calibration = IsotonicRegression(featuresCol="_margin", labelCol="label", predictionCol="_score").fit(scored)
     return ToxicityModel(lexicons, trees, calibration)
