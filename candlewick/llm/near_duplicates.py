@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import components
@@ -123,6 +121,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(similar("set_a", "set_b")).select("a", "b"))
 
 
+def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` of different components that may be similar enough, by prefix filtering.
+
+    Order each set from rare to common shingles: two sets with that similarity
+    share one within the first n - ceil(n * percent / 100) + 1 of each. Copies of one
+    text have in common what is frequent, so few pairs share what is rare.
+    """
+
+    @F.arrow_udf("array<long>")
+    def unpacked(shingles: pa.Array) -> pa.Array:
+        values = [_unpacked(s.as_buffer()).astype(np.int64) for s in shingles]
+        at = np.concatenate([[0], np.cumsum([len(v) for v in values])])
+        return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([*values, np.empty(0, np.int64)])))
+
+    rows = stored(sets.select("node", "component", "n", F.explode(unpacked("shingles")).alias("shingle")), "shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("uses", F.lit(1)), "shingle"))
+    rare = rows.join(common, "shingle", "left").withColumn("place", place)
+    rare = rare.filter(F.col("uses").isNotNull() & (
+        F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).select("shingle", "node", "component", "n", "place")
+    parts = rare.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    rare = stored(rare.join(parts.select("shingle"), "shingle", "left_semi"), "rare-shingles")
+    other = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "place")))
+    shared = F.ceil((F.col("n") + F.col("n_b")) * percent / (100 + percent))  # what sets of these sizes need
+    return rare.join(other, "shingle").filter(
+        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
+        & (F.col("place") <= F.col("n") - shared + 1) & (F.col("place_b") <= F.col("n_b") - shared + 1)
+    ).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a similarity of ``percent`` hundredths or more.
 
@@ -134,9 +162,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     that one). Other columns are not read. A null ``doc_id`` is never the smallest
     unless its group has no other, and then ``component_id`` is null and ``kept`` true.
 
-    Equal sets count once. In each bucket, all sets are compared with one hub;
-    where a bucket still holds sets that are not in one component, further hubs
-    follow, until every pair in it is compared or known to be connected.
+    Equal sets count once. In each bucket, all sets are compared with its most central one, the hub.
+    Where a bucket still holds sets of several components, those of them are compared,
+    too, that share a rare shingle, as similar ones must.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -149,30 +177,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                   .select("doc_id", "text_hash", "s.*", F.monotonically_increasing_id().alias("row")), "sketches")
     nodes = stored(docs.filter("n > 0").select("node", "row", "bands").dropDuplicates(["node"]), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(members.join(buckets, "bucket"), "members")
+    # A set that shares its buckets with many others is central in its group, so the fullest buckets' sets are hubs.
+    central = members.groupBy("node").agg(F.struct(-F.sum("n"), "node").alias("turn"))
+    members = stored(members.join(central, "node"), "members")
     rows = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "row")
     sets = stored(docs.select("row", "n", "shingles").join(rows, "row").select("node", "n", "shingles"), "sets")
 
-    pairs = members.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links, hubs = [stored(_confirmed(pairs, sets, percent), "links")], 1
-    while True:
-        found = stored(components(reduce(DataFrame.unionAll, links)), "components")
-        labelled = members.filter(F.col("n") > hubs + 1).join(found, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"))
-        split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-        labelled = stored(labelled.join(split.select("bucket"), "bucket", "left_semi"), "split")
-        if labelled.isEmpty():
-            break
-        labelled.createOrReplaceTempView("candlewick_split_buckets")
-        further = spark.sql(f"""
-            SELECT bucket, node AS b, component AS hub_component FROM (
-                SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY node) AS place FROM candlewick_split_buckets)
-            WHERE place <= {16 * hubs}""")
-        pairs = (labelled.join(further, "bucket").filter("node > b AND component != hub_component")
-                 .select(F.col("node").alias("a"), "b").distinct())
-        links.append(stored(_confirmed(pairs, sets, percent), "links"))
-        hubs *= 16
+    first = members.groupBy("bucket").agg(F.min("turn").alias("hub"))
+    pairs = members.join(first, "bucket").filter("turn != hub").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+    links = stored(_confirmed(pairs.distinct(), sets, percent), "links")
+    found = stored(components(links), "components")
+    # In a bucket of three or more that is still in parts, sets other than the hub may be linked, too.
+    labelled = members.filter("n > 2").join(found, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"))
+    split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    open_ = labelled.join(split, "bucket", "left_semi").select("node", "component").distinct()
+    more = _confirmed(_sharing_rare(sets.join(open_, "node"), percent), sets, percent)
+    found = stored(components(links.unionAll(more)), "components")
 
     smallest = (docs.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
                 .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
