@@ -27,13 +27,18 @@ def realised_moves(wide: DataFrame, threshold: float = MOVE_THRESHOLD,
     return out.withColumn("realised", direction(F.col("_r"), threshold)).drop("_r")
 
 
-def scored_pairs(moves: DataFrame) -> DataFrame:
-    """Scored points that have a realised class: (actual, predicted, model_variant)."""
-    return (moves.filter(F.col("prediction").isNotNull() & F.col("realised").isNotNull())
+def scored_points(moves: DataFrame) -> DataFrame:
+    """Scored points: (actual, predicted, model_variant); ``actual`` is NULL without a realised move."""
+    return (moves.filter(F.col("prediction").isNotNull())
             .select(F.col("realised").cast("int").alias("actual"),
                     F.col("prediction").cast("int").alias("predicted"), "model_variant"))
 
 
+def scored_pairs(moves: DataFrame) -> DataFrame:
+    """Scored points that have a realised class."""
+    return scored_points(moves).filter(F.col("actual").isNotNull())
+
+
 def per_class(pairs: DataFrame) -> DataFrame:
     """Per class over realised and predicted values: correct, predicted and realised counts."""
     cells = pairs.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
@@ -86,10 +91,10 @@ def class_report(pairs: DataFrame) -> DataFrame:
     return classes.unionByName(means)
 
 
-def variant_accuracy(pairs: DataFrame) -> DataFrame:
+def variant_accuracy(points: DataFrame) -> DataFrame:
     """Per model variant: scored points with a realised move, correct ones, accuracy, and the promotion flag."""
-    per = (pairs.filter(F.col("model_variant").isNotNull()).groupBy("model_variant")
-           .agg(F.count(F.lit(1)).alias("n_scored"),
+    per = (points.filter(F.col("model_variant").isNotNull()).groupBy("model_variant")
+           .agg(F.count("actual").alias("n_scored"),
                 F.count_if(F.col("actual") == F.col("predicted")).alias("n_correct")))
     per = per.withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n_scored")))
 

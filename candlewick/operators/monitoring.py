@@ -81,10 +81,19 @@ def latency_band(mean: Column) -> Column:
     return F.when(mean < 0.05, F.lit(0)).when(mean < 0.1, F.lit(1)).when(mean >= 0.1, F.lit(2)).cast("int")
 
 
-def trailing_latency(log: DataFrame, length: str = "5 minutes", every: str = "15 seconds") -> DataFrame:
-    """Mean latency over ``[e − length, e)`` for sample times ``e`` on a grid of ``every``."""
+def trailing_latency(log: DataFrame, length: str = "5 minutes", every: str = "15 seconds", slots: bool = True) -> DataFrame:
+    """Mean latency over ``[e − length, e)`` for sample times ``e`` on a grid of ``every``.
+
+    Rows are first summed per grid slot, so that windows combine slots and not
+    rows; a stream, which aggregates once, passes ``slots=False``.
+    """
+    log = log.select("processed_at", "latency_s", F.lit(1).alias("n"), F.when(F.col("latency_s").isNotNull(), 1).alias("k"))
+    sums = [F.sum("n").alias("n"), F.sum("latency_s").alias("latency_s"), F.sum("k").alias("k")]
+    if slots:
+        slot = log.groupBy(F.window("processed_at", every).alias("s")).agg(*sums)
+        log = slot.select(F.col("s.start").alias("processed_at"), "latency_s", "n", "k")
     win = F.window("processed_at", length, every)
-    return (log.groupBy(win.alias("w")).agg(F.count(F.lit(1)).alias("n"), F.avg("latency_s").alias("mean_latency"))
+    return (log.groupBy(win.alias("w")).agg(*sums).withColumn("mean_latency", F.col("latency_s") / F.col("k"))
             .select(F.col("w.end").alias("sample_time"), "n", "mean_latency"))
 
 

@@ -126,8 +126,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the hourly feature table partitioned by asset; report rows written per asset."""
     path = out or run_folder(spark, "hourly_features")
-    write_features(_features(spark, data_dir).drop("next_return"), path)
-    table = spark.read.parquet(path)
+    table = write_features(_features(spark, data_dir).drop("next_return"), path)
     trainable = F.col("target").isNotNull()
     for c in MODEL_INPUTS:
         trainable = trainable & F.col(c).isNotNull()
@@ -140,8 +139,7 @@ def hourly_feature_build(spark: SparkSession, data_dir: str, out: str | None = N
     candles = inputs.hourly_candles_tagged(spark, data_dir)
     feats = H.hourly_features(candles).drop("next_return")
     path = out or run_folder(spark, "hourly_feature_build")
-    write_features(feats, path)
-    return spark.read.parquet(path)
+    return write_features(feats, path)
 
 
 def training_scan(spark: SparkSession, data_dir: str, hourly_path: str | None = None,

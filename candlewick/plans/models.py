@@ -177,7 +177,7 @@ def _live_rows(spark, data_dir):
 def score(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
     """Score live feature rows with the champion bundle."""
     _, (model, meta) = champion_bundle(spark, data_dir, models_root)
-    out = MD.score(_live_rows(spark, data_dir), model, meta.get("kind", "forest"))
+    out = MD.score(_live_rows(spark, data_dir), model, **X.scoring(meta))
     return out.select("msg_partition", "msg_offset", "crypto_id", *MD.MODEL_OUTPUTS)
 
 
@@ -192,8 +192,8 @@ def ab_score(spark: SparkSession, data_dir: str, models_root: str | None = None)
     """Score each live tick with its routed variant's model, tagging the variant used."""
     root, (champion, meta) = champion_bundle(spark, data_dir, models_root)
     challenger = MD.load_bundle(spark, f"{root}/challenger")
-    out = X.ab_score(_live_rows(spark, data_dir), champion, challenger[0] if challenger else None,
-                     meta.get("kind", "forest"))
+    out = X.ab_score(_live_rows(spark, data_dir), champion, challenger and challenger[0], X.scoring(meta),
+                     challenger and X.scoring(challenger[1]))
     return out.select("msg_partition", "msg_offset", "crypto_id", "model_variant", *MD.MODEL_OUTPUTS)
 
 
@@ -204,7 +204,7 @@ def challenger_promotion(spark: SparkSession, data_dir: str, models_root: str |
     champion kept as backup.
     """
     wide = P.pivot_points(read_table(spark, data_dir, "price_points"))
-    result = E.variant_accuracy(E.scored_pairs(E.realised_moves(wide)))
+    result = E.variant_accuracy(E.scored_points(E.realised_moves(wide)))
     if models_root is not None and result.filter(F.col("promote")).limit(1).count() > 0:
         X.promote(spark, models_root)
     return result

@@ -39,5 +39,4 @@ def sparse_rsi_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_feature_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse sparse responses, compute the profile and write the sparse feature table."""
     path = out or run_folder(spark, "sparse_feature_build")
-    write_features(features_sparse(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return write_features(features_sparse(spark, data_dir), path)

@@ -85,7 +85,7 @@ def upsert_candles(spark: SparkSession, landed: DataFrame, table: str) -> DataFr
     """
     incoming = merge_candles(landed)
     try:
-        current = spark.read.parquet(table)
+        current = spark.read.schema(incoming.schema).parquet(table)  # asset ids stay text
         touched = incoming.select("crypto_id").distinct()
         current = current.join(touched, "crypto_id", "left_semi").select(*MERGED_COLUMNS)
         merged = merge_candles(current.unionByName(incoming))
@@ -96,7 +96,7 @@ def upsert_candles(spark: SparkSession, landed: DataFrame, table: str) -> DataFr
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crypto_id").parquet(table))
-    return spark.read.parquet(table).select(*MERGED_COLUMNS)
+    return spark.read.schema(merged.schema).parquet(table).select(*MERGED_COLUMNS)
 
 
 def tag_assets(candles: DataFrame, registry: DataFrame) -> DataFrame:

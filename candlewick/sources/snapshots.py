@@ -21,11 +21,11 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     """One typed tick per (snapshot, asset) from successful, parseable payloads.
 
     A metric absent from the asset's object is 0; an explicit null or NaN
-    stays NULL. Repeated snapshot rows count once.
+    stays NULL. An asset whose value is no object gives nothing. Repeated snapshot rows count once.
     """
     ok = snapshots.filter(F.col("http_status") == 200).dropDuplicates(["snapshot_id"])
     payload = F.from_json(F.col("payload"), QUOTE_PAYLOAD)
-    rows = ok.select("snapshot_id", "fetched_at", F.explode(payload).alias("crypto_id", "m"))
+    rows = ok.select("snapshot_id", "fetched_at", F.explode(payload).alias("crypto_id", "m")).filter("m IS NOT NULL")
 
     def metric(name: str):
         return F.when(F.map_contains_key("m", name), finite(F.col("m")[name])).otherwise(F.lit(0.0))
