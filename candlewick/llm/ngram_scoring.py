@@ -63,7 +63,7 @@ class Filter:
                 np.bitwise_or.at(self.bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
 
     def _place(self, keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-        at = mix(keys + np.uint64(level)) + np.uint64(probe) * (keys | np.uint64(1))
+        at = mix(keys + np.uint64(level) * END) + np.uint64(probe) * (mix(keys) | np.uint64(1))
         return (at % np.uint64(len(self.bits) * 8)).astype(np.int64)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
