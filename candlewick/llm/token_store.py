@@ -43,6 +43,9 @@ class Encoder:
         added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.by_word = (whole == [i for e in self.encode(probe) for i in e]
                         and not set(added) & set(" \t\n\v\f\r.,:;!?"))
+        letters = ["the", "The", "ontiontion", "Zqxjk", "a", "w" * 30]
+        #: Words of ASCII letters can skip the steps before the merges, where that gives the same ids.
+        self.direct = self._merged(letters) == self.encode(letters)
         self.forget()
 
     def forget(self) -> None:
@@ -52,6 +55,18 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, words: list[str]) -> list[list[int]]:
+        merge = self.tokenizer.model.tokenize
+        return [[token.id for token in merge(word.lower())] for word in words]
+
+    def _new_words(self, words: list[str]) -> list[list[int]]:
+        if not self.direct:
+            return self.encode(words)
+        plain = [word.isascii() and word.isalpha() for word in words]
+        merged = iter(self._merged([w for w, p in zip(words, plain, strict=True) if p]))
+        others = iter(self.encode([w for w, p in zip(words, plain, strict=True) if not p]))
+        return [next(merged if p else others) for p in plain]
+
     def __call__(self, array: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text and ``end_id``; null counts as empty."""
         texts = Texts.of(array)
@@ -79,7 +94,7 @@ class Encoder:
         new = np.flatnonzero(slots < 0)
         if len(new):
             data = texts.data.tobytes()
-            found = self.encode([data[a:b].decode() for a, b in zip(
+            found = self._new_words([data[a:b].decode() for a, b in zip(
                 words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)])
             slots[new] = np.arange(len(new)) + len(self.at) - 1
             self.slots.update(zip(keys[new].tolist(), slots[new].tolist(), strict=True))
