@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once. The arrays built for them take about 60 times as much memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 #: Bytes of words that are split at white space: all but space and \t \n \v \f \r.
 SPACED = np.ones(256, bool)
