@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from candlewick.llm.phrase_index import PhraseIndex
 from candlewick.llm.texts import ALNUM, Texts, blocks
@@ -103,15 +102,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Da
     batch of documents becomes an index that is searched for all passages.
 
     ``hits`` has ``n_words``, ``runs`` (first word and the one behind the last, by
-    turns, of each merged span) and ``items`` (``item_id`` as text, sorted; an item
-    without an id still marks words). Null and empty texts have no words. Rows,
+    turns, of each merged span) ``items`` (``item_id`` as text, sorted; an item
+    without an id still marks words) and ``rest`` (the text without these words, null if none is hit). Null and empty texts have no words. Rows,
     repeated ones too, and other columns stay as they are. ``benchmark`` is the
     stated set of queries; it is read in passes of bounded size.
     """
     spark = docs.sparkSession
     ship_package(spark)
     hits = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("runs"),
-                    F.array().cast("array<string>").alias("items"))
+                    F.array().cast("array<string>").alias("items"),
+                    F.lit(None).cast("string").alias("rest"))
     for items in _passes(benchmark):
         find = _finder(spark.sparkContext.broadcast(Phrases(items, width)))  # at most PASS_CHARS of text
         hits = find("text", hits)
@@ -121,15 +121,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Da
 def _finder(phrases: Broadcast) -> Callable[..., Column]:
     """A function of ``text`` and the hits of earlier passes that adds those of ``phrases``."""
 
-    @F.arrow_udf("n_words long, runs array<int>, items array<string>")
+    @F.arrow_udf("n_words long, runs array<int>, items array<string>, rest string")
     def find(text: pa.Array, before: pa.Array) -> pa.Array:
         runs = before.field("runs")
         found = [phrases.value.find(shard, runs.slice(start, len(shard))) for start, shard in blocks(text)]
         found = pa.concat_arrays(found or [phrases.value.find(text, runs)])
         items = [sorted({*a, *b} - {None}) if a or b else [] for a, b in zip(
             before.field("items").to_pylist(), found.field("items").to_pylist(), strict=True)]
-        return pa.StructArray.from_arrays([found.field("n_words"), found.field("runs"), pa.array(
-            items, pa.list_(pa.string()))], ["n_words", "runs", "items"])
+        hit = np.diff(found.field("runs").offsets.to_numpy()) > 0
+        rest = [_rest(text[i].as_py(), found.field("runs")[i].as_py()) if cut else None for i, cut in enumerate(hit.tolist())]
+        return pa.StructArray.from_arrays(
+            [found.field("n_words"), found.field("runs"), pa.array(items, pa.list_(pa.string())),
+             pa.array(rest, pa.string())], ["n_words", "runs", "items", "rest"])
 
     return find
 
@@ -148,17 +151,10 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
         yield items
 
 
-@F.arrow_udf(StringType())
-def without_runs(text: pa.Array, runs: pa.Array) -> pa.Array:
-    """Texts without the given runs of words (see `benchmark_hits`); what stood around them is joined by a line end."""
-    out = []
-    for value, cut in zip(text.to_pylist(), runs.to_pylist(), strict=True):
-        if cut:
-            data = value.encode()
-            words = Texts.of(pa.array([value])).words(ALNUM)
-            edges = [0, *(e for a, b in zip(cut[::2], cut[1::2], strict=True)
-                          for e in (int(words.starts[a]), int(words.ends[b - 1]))), len(data)]
-            pieces = (data[a:b].decode().strip() for a, b in zip(edges[::2], edges[1::2], strict=True))
-            value = "\n".join(p for p in pieces if p)
-        out.append(value)
-    return pa.array(out, pa.string())
+def _rest(text: str, runs: list[int]) -> str:
+    """A text without the given runs of words; what stood around them is joined by a line end."""
+    data, words = text.encode(), Texts.of(pa.array([text])).words(ALNUM)
+    edges = [0, *(e for a, b in zip(runs[::2], runs[1::2], strict=True)
+                  for e in (int(words.starts[a]), int(words.ends[b - 1]))), len(data)]
+    pieces = (data[a:b].decode().strip() for a, b in zip(edges[::2], edges[1::2], strict=True))
+    return "\n".join(p for p in pieces if p)

@@ -37,8 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Cut passages of benchmark items out of the documents; a document of which no word is left goes."""
     own, back = shielded(docs, "text", "n_chars")
     found = decontamination.benchmark_hits(own, read_table(spark, data_dir, "benchmark"))
-    hit = F.size("hits.runs") > 0
-    found = found.withColumn("text", F.when(hit, decontamination.without_runs("text", "hits.runs")).otherwise(F.col("text")))
+    found = found.withColumn("_hit", F.size("hits.runs") > 0).withColumn("text", F.coalesce("hits.rest", "text"))
+    hit = F.col("_hit")
     found = found.filter(~hit | F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

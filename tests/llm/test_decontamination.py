@@ -1,7 +1,7 @@
 import random
 import re
 
-from candlewick.llm.decontamination import benchmark_hits, without_runs
+from candlewick.llm.decontamination import benchmark_hits
 
 
 def words(text):
@@ -42,7 +42,7 @@ def test_hits_equal_a_comparison_of_all_windows(spark, documents, monkeypatch):
 def test_cut_spans_leave_the_rest(spark, documents):
     benchmark = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
     docs = documents((1, "Before, it. One two - three FOUR! After."), (2, "clean  text"), (3, "one two three four"))
-    found = benchmark_hits(docs, benchmark).select("doc_id", without_runs("text", "hits.runs").alias("text")).collect()
+    found = benchmark_hits(docs, benchmark).selectExpr("doc_id", "coalesce(hits.rest, text) AS text").collect()
     assert {r.doc_id: r.text for r in found} == {1: "Before, it.\n! After.", 2: "clean  text", 3: ""}
 
 
