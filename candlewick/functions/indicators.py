@@ -8,8 +8,9 @@ Divisions go through ``try_divide`` so a zero or NULL divisor gives NULL.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.series import trailing
@@ -44,32 +45,44 @@ def window_stddev(c, w, k: int, min_count: int | None = None, population: bool =
     return F.when(F.count(col(c)).over(frame) >= need, agg(col(c)).over(frame))
 
 
-def ewm_horizon(span: float, tolerance: float = 1e-16) -> int:
-    """Rows after which older weights fall below ``tolerance`` of the newest."""
-    beta = 1.0 - 2.0 / (span + 1.0)
-    return math.ceil(math.log(tolerance) / math.log(beta))
+def ewm_horizon(*spans: float) -> int:
+    """Number of newer values behind which a value is too light to change a double (below 2^-60)."""
+    return max(math.ceil(60 * math.log(2) / math.log((s + 1.0) / (s - 1.0))) for s in spans)
 
 
-def adjusted_ewm(c, w, span: float) -> Column:
-    """Adjusted exponentially weighted mean over the whole history.
+def with_ewm(df: DataFrame, column: str, spans: dict[str, float], partition: Sequence[str], order: str) -> DataFrame:
+    """Add adjusted exponentially weighted means ``Σ βʲ·x₋ⱼ / Σ βʲ`` with ``β = 1 − 2/(span + 1)``.
 
-    ``Σ βʲ·x₋ⱼ / Σ βʲ`` with ``β = 1 − 2/(span + 1)``. Terms older than
-    :func:`ewm_horizon` rows weigh less than 1e-16 of the newest one and are
-    left out, so the frame is bounded.
+    ``spans`` names the new columns. Means run over the rows of each
+    ``partition`` in ``order``; NULLs are passed over and repeat the mean so far.
+
+    Each row costs the same, however long its history: values are cut into
+    chunks of :func:`ewm_horizon` values, a running sum with growing weights
+    covers the row's own chunk, and the sum at the end of the previous one is
+    carried over. What lies before that can't change a double any more.
     """
-    beta = 1.0 - 2.0 / (span + 1.0)
-    frame = trailing(w, ewm_horizon(span))
-    values = F.collect_list(col(c)).over(frame)
-    start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-    return F.aggregate(
-        values, start,
-        lambda a, x: F.struct((a["num"] * beta + x).alias("num"), (a["den"] * beta + 1.0).alias("den")),
-        lambda a: a["num"] / a["den"])
-
-
-def ewm_reach(*spans: float) -> int:
-    """Rows back that nested adjusted averages of these spans look."""
-    return sum(ewm_horizon(s) - 1 for s in spans)
+    chunk = ewm_horizon(*spans.values())
+    rows = Window.partitionBy(*partition).orderBy(order)
+    earlier = rows.rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*partition, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    x, seen = F.col(column).cast("double"), F.col("_seen")
+    beta = {name: 1.0 - 2.0 / (span + 1.0) for name, span in spans.items()}
+
+    df = df.withColumn("_before", F.count(x).over(earlier))
+    df = df.withColumn("_chunk", F.floor(F.col("_before") / chunk))
+    df = df.withColumns({"_seen": F.count(x).over(inner)} | {
+        f"_{name}": F.sum(x * F.pow(F.lit(1.0 / b), F.col("_before") % chunk)).over(inner) for name, b in beta.items()})
+    df = df.withColumns({f"_{name}": F.coalesce(F.col(f"_{name}") * F.pow(F.lit(b), seen - 1), F.lit(0.0))
+                         for name, b in beta.items()})
+    ends = x.isNotNull() & (seen == chunk)
+    df = df.withColumns({f"_{name}_carry": F.last(F.when(ends, F.col(f"_{name}")), ignorenulls=True).over(earlier)
+                         for name in beta})
+    count = F.col("_chunk") * chunk + seen
+    df = df.withColumns({
+        name: F.when(count > 0, (F.col(f"_{name}") + F.coalesce(F.col(f"_{name}_carry"), F.lit(0.0))
+                                 * F.pow(F.lit(b), seen)) * (1.0 - b) / (1.0 - F.pow(F.lit(b), count)))
+        for name, b in beta.items()})
+    return df.drop("_before", "_chunk", "_seen", *(f"_{n}" for n in beta), *(f"_{n}_carry" for n in beta))
 
 
 def step(c, w) -> Column:

@@ -1,8 +1,7 @@
 """The hourly candle profile: 35 indicator columns and the direction target.
 
-All indicators of an asset are computed over one window specification
-(asset and position block, ordered by position), so Spark sorts each block
-once and evaluates every frame in the same pass.
+All indicators of an asset are computed over position blocks of its series, so
+one shuffle serves every frame.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import indicators as ind
-from candlewick.functions.series import DEFAULT_BLOCK_ROWS, blocked, own_rows, trailing
+from candlewick.functions.series import BLOCK, DEFAULT_BLOCK_ROWS, POS, blocked, own_rows, trailing
 from candlewick.schemas import HOURLY_FEATURES, MODEL_INPUTS
 
 KEY = "crypto_id"
@@ -26,7 +25,7 @@ def hourly_features(candles: DataFrame, threshold: float = TARGET_THRESHOLD,
     ``candles`` has one row per (crypto_id, candle_time) with open, high, low,
     close and volume. Windows count rows; missing hours are not filled.
     """
-    reach = ind.ewm_reach(26, 9)
+    reach = ind.ewm_horizon(12, 26) + ind.ewm_horizon(9)
     frame, w = blocked(candles, [KEY], [TIME], before=reach, after=1, block_rows=block_rows,
                        bucket=F.date_trunc("month", F.col(TIME)))
     p = F.col("close")
@@ -51,8 +50,6 @@ def hourly_features(candles: DataFrame, threshold: float = TARGET_THRESHOLD,
         "sma_15": ind.window_mean(p, w, 15),
         "sma_24": ind.window_mean(p, w, 24),
         "sma_50": ind.window_mean(p, w, 50),
-        "ema_12": ind.adjusted_ewm(p, w, 12),
-        "ema_26": ind.adjusted_ewm(p, w, 26),
         "rsi": ind.simple_rsi("_d", w, 14),
         "bb_middle": ind.window_mean(p, w, 20),
         "bb_std": ind.window_stddev(p, w, 20),
@@ -62,7 +59,7 @@ def hourly_features(candles: DataFrame, threshold: float = TARGET_THRESHOLD,
         "volume_sma_5": ind.window_mean("volume", w, 5),
         "atr": F.when(F.count("_tr").over(trailing(w, 14)) >= 14, F.avg("_tr").over(trailing(w, 14))),
     })
-    s3 = s2.withColumns({
+    s3 = ind.with_ewm(s2, "close", {"ema_12": 12, "ema_26": 26}, [KEY, BLOCK], POS).withColumns({
         "macd": F.col("ema_12") - F.col("ema_26"),
         "bb_upper": F.col("bb_middle") + F.col("bb_std") * 2.0,
         "bb_lower": F.col("bb_middle") - F.col("bb_std") * 2.0,
@@ -73,7 +70,7 @@ def hourly_features(candles: DataFrame, threshold: float = TARGET_THRESHOLD,
         "volume_ratio": F.try_divide("volume", "volume_sma_5"),
         "target": ind.direction(F.col("next_return"), threshold),
     })
-    s4 = s3.withColumn("macd_signal", ind.adjusted_ewm("macd", w, 9))
+    s4 = ind.with_ewm(s3, "macd", {"macd_signal": 9}, [KEY, BLOCK], POS)
     s5 = s4.withColumns({
         "macd_histogram": F.col("macd") - F.col("macd_signal"),
         "bb_position": F.when(~F.col("_flat20"), F.try_divide(p - F.col("bb_lower"),

@@ -13,8 +13,12 @@ def samples(spark, ref, cur, feature="price"):
     return spark.createDataFrame(rows, "side string, feature string, value double")
 
 
+def tally(spark, ref, cur):
+    return DR.tally(samples(spark, ref, cur))
+
+
 def test_ks_and_wasserstein_example(spark):
-    d = DR.distances(samples(spark, range(1, 7), range(4, 10))).first()
+    d = DR.distances(tally(spark, range(1, 7), range(4, 10))).first()
     assert d["ks_statistic"] == pytest.approx(0.5)
     assert d["wasserstein"] == pytest.approx(3.0)
     assert d["wasserstein"] / d["sigma"] == pytest.approx(1.756620, abs=1e-6)
@@ -36,7 +40,7 @@ def test_value_ranges_do_not_change_distances(spark):
 
 def test_sample_against_itself(spark):
     vals = [1.0, 2.0, 2.0, 3.5, 7.0, 7.0, 9.0]
-    d = DR.distances(samples(spark, vals, vals)).first()
+    d = DR.distances(tally(spark, vals, vals)).first()
     assert d["ks_statistic"] == 0.0 and d["p_value"] == 1.0 and d["wasserstein"] == 0.0
 
 
@@ -59,11 +63,11 @@ def test_chi_square_tail(spark):
 
 
 def test_discrete_tests(spark):
-    small = DR.discrete_tests(samples(spark, [0, 1] * 20, [0] * 30 + [1] * 10)).first()
+    small = DR.discrete_tests(tally(spark, [0, 1] * 20, [0] * 30 + [1] * 10)).first()
     assert small["stattest"] == "z" and 0.0 <= small["score"] <= 1.0
-    three = DR.discrete_tests(samples(spark, [0, 1, 2] * 10, [0, 1, 2] * 10)).first()
+    three = DR.discrete_tests(tally(spark, [0, 1, 2] * 10, [0, 1, 2] * 10)).first()
     assert three["stattest"] == "chisquare" and three["score"] == pytest.approx(1.0) and not three["drifted"]
-    big = DR.discrete_tests(samples(spark, [0, 1] * 600, [0] * 40)).first()
+    big = DR.discrete_tests(tally(spark, [0, 1] * 600, [0] * 40)).first()
     assert big["stattest"] == "jensenshannon"
     m = [0.25, 0.75]
     js = math.sqrt(0.5 * (0.5 * math.log(0.5 / m[0]) + 0.5 * math.log(0.5 / m[1])) + 0.5 * (1 * math.log(1 / m[1])))
@@ -83,6 +87,25 @@ def test_gate_thresholds(spark):
 
 
 def test_report_needs_ten_current_rows(spark):
-    assert DR.report(samples(spark, range(50), range(9))).count() == 0
-    r = DR.report(samples(spark, range(50), range(100, 120))).first()
+    assert DR.report(tally(spark, range(50), range(9))).count() == 0
+    r = DR.report(tally(spark, range(50), range(100, 120))).first()
     assert r["stattest"] == "ks" and r["drifted"]
+
+
+def test_distances_equal_numpy(spark):
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    ref, cur = rnd.normal(100, 3, 500).round(1), rnd.normal(101, 4, 130).round(1)
+    got = DR.distances(tally(spark, ref, cur)).first()
+    at = np.unique(np.concatenate([ref, cur]))
+    gap = np.abs(np.searchsorted(np.sort(ref), at, "right") / len(ref) - np.searchsorted(np.sort(cur), at, "right") / len(cur))
+    assert got["ks_statistic"] == pytest.approx(gap.max())
+    assert got["wasserstein"] == pytest.approx((gap[:-1] * np.diff(at)).sum())
+    assert got["sigma"] == pytest.approx(ref.std())
+    assert (got["n_reference"], got["n_current"], got["n_values"]) == (500, 130, len(at))
+
+
+def test_empty_current_sample_gives_nothing(spark):
+    counts = tally(spark, [0, 1] * 20, [])
+    assert DR.report(counts).count() == 0 and DR.discrete_tests(counts).count() == 0

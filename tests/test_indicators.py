@@ -75,15 +75,32 @@ def test_buffer_caps_at_100(spark):
     assert rows[-1]["prices"][-1] == 120.0 and rows[-1]["prices"][0] == 21.0
 
 
-def test_adjusted_ewm(spark):
-    from pyspark.sql import Window
+def test_exponential_means(spark):
+    from candlewick.functions.indicators import with_ewm
 
-    from candlewick.functions.indicators import adjusted_ewm
+    df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 2.0), ("a", 3, 3.0), ("b", 1, None), ("b", 2, 4.0), ("b", 3, None)],
+                               "k string, i int, close double")
+    rows = with_ewm(df, "close", {"e": 3}, ["k"], "i").orderBy("k", "i").collect()
+    assert [approx(r["e"]) for r in rows[:3]] == [1.0, 1.666667, 2.428571]
+    assert [r["e"] for r in rows[3:]] == [None, 4.0, 4.0]
 
-    df = candles(spark, {"a": [1.0, 2.0, 3.0]})
-    w = Window.partitionBy("crypto_id").orderBy("candle_time")
-    got = [approx(r["e"]) for r in df.withColumn("e", adjusted_ewm("close", w, 3)).orderBy("candle_time").collect()]
-    assert got == [1.0, 1.666667, 2.428571]
+
+def test_exponential_means_equal_the_plain_recursion(spark):
+    import random
+
+    from candlewick.functions.indicators import with_ewm
+
+    rnd = random.Random(11)
+    closes = [None if i % 97 == 5 or 535 < i < 550 else 100 + rnd.gauss(0, 5) for i in range(2000)]
+    rows = [(i, c) for i, c in enumerate(closes)]
+    df = spark.createDataFrame(rows, "i int, close double").selectExpr("'a' AS k", "*")
+    got = with_ewm(df, "close", {"fast": 12, "slow": 26}, ["k"], "i").orderBy("i").collect()
+    for name, span in (("fast", 12), ("slow", 26)):
+        beta, total, weight = 1 - 2 / (span + 1), 0.0, 0.0
+        for row in got:
+            if row["close"] is not None:
+                total, weight = total * beta + row["close"], weight * beta + 1
+            assert math.isclose(row[name], total / weight, rel_tol=1e-13)
 
 
 def test_direction_thresholds(spark):
@@ -97,11 +114,11 @@ def test_blocks_do_not_change_results(spark):
     import random
 
     rnd = random.Random(7)
-    series = {a: [100 + rnd.gauss(0, 1) for _ in range(n)] for a, n in (("a", 230), ("b", 57), ("c", 3))}
+    series = {a: [100 + rnd.gauss(0, 1) for _ in range(n)] for a, n in (("a", 2000), ("b", 57), ("c", 3))}
     c = candles(spark, series)
     cols = ["crypto_id", "candle_time", "rsi", "macd_signal", "atr", "bb_position", "target", "volatility_24"]
     whole = {(r[0], r[1]): r for r in H.hourly_features(c).select(*cols).collect()}
-    cut = {(r[0], r[1]): r for r in H.hourly_features(c, block_rows=650).select(*cols).collect()}
+    cut = {(r[0], r[1]): r for r in H.hourly_features(c, block_rows=750).select(*cols).collect()}
     assert whole.keys() == cut.keys()
     for k in whole:
         for a, b in zip(whole[k], cut[k]):
