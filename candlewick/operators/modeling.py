@@ -21,17 +21,24 @@ from candlewick.operators.monitoring import direction_label_name
 from candlewick.schemas import MODEL_INPUTS
 
 SEED = 42
-ROWS_PER_TRAINING_PARTITION = 500_000
+ROWS_PER_TRAINING_PARTITION = 100_000
+SMALL_TRAINING_PARTITIONS = 8
 MIN_ROWS_PER_TRAINING_TASK = 1_000
 
 
-def training_partitions(train: DataFrame) -> int:
-    """Partitions for tree learning: one job runs per tree level, so tiny inputs use few tasks,
-    mid-sized ones every core, and large ones about half a million rows per task."""
+def placed_for_training(train: DataFrame, inputs: list[str]) -> DataFrame:
+    """``train`` partitioned and ordered by its values alone.
+
+    Trees draw their samples per partition, so a layout that followed the
+    cluster's cores or an earlier step's partitions would give other trees
+    elsewhere. One job runs per tree level, so tiny inputs use few tasks.
+    """
     n_rows = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TRAINING_TASK)),
-               math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+    parts = max(1, min(SMALL_TRAINING_PARTITIONS, math.ceil(n_rows / MIN_ROWS_PER_TRAINING_TASK)),
+                math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+    return train.repartition(parts, *inputs, "target").sortWithinPartitions(*inputs, "target")
+
+
 CLASSES = [-1, 0, 1]
 
 # Forest settings of the direction model.
@@ -148,7 +155,7 @@ def fit_direction_model(train: DataFrame, kind: str = "forest", params: dict | N
     params = dict(FOREST if kind == "forest" else BOOSTED) if params is None else params
     weighted = (kind == "forest") if weighted is None else weighted
     stats = scaler_stats(train, inputs)
-    data = train.repartition(training_partitions(train))
+    data = placed_for_training(train, inputs)
     data = data.withColumn("label", (F.col("target") + 1).cast("double"))
     if weighted:
         w = class_weights(train).select("target", "weight")

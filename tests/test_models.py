@@ -94,3 +94,11 @@ def test_routing_share_and_fallback(spark, fitted):
                                  "msg_partition int, msg_offset long, " + ", ".join(f"{c} double" for c in MODEL_INPUTS))
     out = X.ab_score(rows, model, None).collect()
     assert all(r["model_variant"] == "champion" and r["prediction"] is not None for r in out)
+
+
+def test_training_layout_follows_the_rows_alone(spark):
+    from candlewick.operators.modeling import placed_for_training
+
+    rows = spark.range(5000).selectExpr("pmod(hash(id), 1000) / 7 AS x", "id % 13 AS y", "cast(id % 3 AS int) - 1 AS target")
+    one, many = (placed_for_training(rows.repartition(n), ["x", "y"]) for n in (1, 7))
+    assert one.rdd.getNumPartitions() == 5 and one.rdd.glom().collect() == many.rdd.glom().collect()
