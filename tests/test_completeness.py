@@ -64,3 +64,13 @@ def test_no_model_means_no_variant(spark):
 def test_discrete_drift_without_current_rows_is_empty(spark):
     rows = [("reference", "rsi", float(i % 3)) for i in range(30)]
     assert DR.discrete_tests(spark.createDataFrame(rows, "side string, feature string, value double")).count() == 0
+
+
+def test_recent_candles_across_months(spark, sf001):
+    from candlewick.plans import hourly, inputs
+
+    times = {}
+    for r in inputs.merged_candles(spark, sf001).collect():
+        times.setdefault(r.crypto_id, []).append(r.candle_time)
+    expected = {(a, t, i + 1) for a, ts in times.items() for i, t in enumerate(sorted(ts, reverse=True)[:40])}
+    assert {(r.crypto_id, r.candle_time, r["rank"]) for r in hourly.recent_n(spark, sf001, 40).collect()} == expected
