@@ -22,6 +22,11 @@ TICK_COLUMNS = ["msg_partition", "msg_offset", "crypto_id", "fetch_time", "broke
                 "market_cap", "volume_24h", "change_24h_percent"]
 
 
+def minute() -> Column:
+    """Ticks are numbered minute by minute, so that a busy asset's day is many small groups."""
+    return F.date_trunc("minute", "fetch_time")
+
+
 def price_buffer(valid: DataFrame, size: int = lv.BUFFER_SIZE, block_rows: int = DEFAULT_BLOCK_ROWS,
                  lookahead: bool = False) -> DataFrame:
     """Each valid tick with its asset's last ``size`` prices (oldest first) and their count.
@@ -31,7 +36,7 @@ def price_buffer(valid: DataFrame, size: int = lv.BUFFER_SIZE, block_rows: int =
     the next tick's price is added as ``next_price``.
     """
     frame, w = blocked(valid.select(*TICK_COLUMNS), [KEY], ORDER, before=size - 1,
-                       after=1 if lookahead else 0, block_rows=block_rows, dedup=TICK_KEY)
+                       after=1 if lookahead else 0, block_rows=block_rows, bucket=minute(), dedup=TICK_KEY)
     cols = {"prices": F.collect_list("price_usd").over(trailing(w, size))}
     if lookahead:
         cols["next_price"] = F.lead("price_usd", 1).over(w)
@@ -56,7 +61,7 @@ def tick_direction(valid: DataFrame, threshold: float = 0.005,
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Realised next-tick return and direction class per valid tick."""
     frame, w = blocked(valid.select(*TICK_COLUMNS), [KEY], ORDER, before=0, after=1,
-                       block_rows=block_rows, dedup=TICK_KEY)
+                       block_rows=block_rows, bucket=minute(), dedup=TICK_KEY)
     out = own_rows(frame.withColumn("next_return", next_return("price_usd", w)))
     return out.withColumn("target", direction(F.col("next_return"), threshold))
 
