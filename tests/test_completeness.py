@@ -63,7 +63,8 @@ def test_no_model_means_no_variant(spark):
 
 def test_discrete_drift_without_current_rows_is_empty(spark):
     rows = [("reference", "rsi", float(i % 3)) for i in range(30)]
-    assert DR.discrete_tests(spark.createDataFrame(rows, "side string, feature string, value double")).count() == 0
+    counts = DR.tally(spark.createDataFrame(rows, "side string, feature string, value double"))
+    assert DR.discrete_tests(counts).count() == 0
 
 
 def test_recent_candles_across_months(spark, sf001):
