@@ -87,7 +87,8 @@ def point_rows(scored: DataFrame, with_model: bool = True) -> DataFrame:
     """Long-form stored point rows of live ticks, at event time.
 
     ``scored`` holds one row per valid tick with ``fetch_time``, the market
-    fields, the indicators and optionally the model outputs.
+    fields, the indicators and optionally the model outputs, and ``batch``, the
+    micro-batch that wrote it, which its points keep.
     """
     num = [F.struct(F.lit(f).alias("field_name"), F.coalesce(F.col(c), F.lit(0.0)).alias("value"),
                     F.lit(None).cast("string").alias("text"))
@@ -99,15 +100,8 @@ def point_rows(scored: DataFrame, with_model: bool = True) -> DataFrame:
                          F.lit(None).cast("string").alias("text")) for f in MODEL_NUM_FIELDS]
         num += [F.struct(F.lit(f).alias("field_name"), F.lit(None).cast("double").alias("value"),
                          F.col(f).cast("string").alias("text")) for f in MODEL_TEXT_FIELDS]
-    rows = scored.select(F.col("fetch_time").alias("point_time"), "crypto_id", "msg_offset", "msg_partition",
+    rows = scored.select(F.col("fetch_time").alias("point_time"), "crypto_id", "msg_offset", "msg_partition", "batch",
                          F.explode(F.array(*num)).alias("r"))
-    return (rows.select("point_time", "crypto_id", "msg_offset", "msg_partition", "r.field_name",
+    return (rows.select("point_time", "crypto_id", "msg_offset", "msg_partition", "batch", "r.field_name",
                         "r.value", "r.text")
             .filter(F.col("value").isNotNull() | F.col("text").isNotNull()))
-
-
-def to_store_layout(rows: DataFrame) -> DataFrame:
-    """Point rows in the store's long layout, with a ``point_date`` partition column."""
-    return rows.select("point_time", F.lit(PRICE_MEASUREMENT).alias("measurement"), "crypto_id",
-                       "field_name", F.col("value").alias("num_value"), F.col("text").alias("text_value"),
-                       F.to_date("point_time").alias("point_date"))
