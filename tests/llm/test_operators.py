@@ -151,6 +151,35 @@ def test_language_model_scores(documents, monkeypatch):
         assert all(r.score < 0 for r in found)
 
 
+def test_rare_pairs_count_in_scores(documents, monkeypatch):
+    """Also where few or no words are at hand, and with the pair filter in several parts and passes."""
+    draw = random.Random(9)
+    follows = {i: draw.sample(range(200), 2) for i in range(200)}
+
+    def make(n):
+        at, out = draw.randrange(200), []
+        for _ in range(n):
+            out.append(f"w{at}")
+            at = draw.choice(follows[at])
+        return " ".join(out)
+
+    train, test = [(i, make(40)) for i in range(300)], [(1000 + i, make(30)) for i in range(20)] + [(2000, "w1 new w1"), (2001, None)]
+    words = lambda t: [*(t or "").split(), "\n"]
+    pairs = lambda t: list(zip(["\n", *words(t)], words(t), strict=False))
+    one, two = (collections.Counter(x for _, t in train for x in of(t)) for of in (words, pairs))
+    mass = sum(one.values()) + 0.1 * (len(one) + 1)
+    prior = ngram_scoring.PRIOR
+    exact = {i: sum(math.log10((two[a, b] + prior * (one[b] + 0.1) / mass) / (one[a] + prior)) for a, b in pairs(t))
+             for i, t in test}
+    for common, part, size in ((1, 4000, 1 << 20), (200, 4000, 1500), (4_000_000, 10**6, 1 << 20)):
+        monkeypatch.setattr(ngram_scoring, "COMMON", common)
+        monkeypatch.setattr(ngram_scoring, "PART_TOKENS", part)
+        monkeypatch.setattr(ngram_scoring, "PASS_BYTES", size)
+        found = ngram_scoring.with_scores(documents(*test), ngram_scoring.train(documents(*train))).collect()
+        assert all(abs(r.score - exact[r.doc_id]) <= 0.06 * r.n_tokens for r in found) and len(found) == len(test)
+        assert all(r.score > r.base_score + 5 for r in found if r.doc_id < 2000)
+
+
 def test_filter_finds_every_level():
     import numpy as np
 
