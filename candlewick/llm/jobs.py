@@ -30,31 +30,34 @@ def text_key(column: str) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
 
 
-def about(df: DataFrame, rows: int, *per: str) -> DataFrame:
+def about(df: DataFrame, rows: int, *per: str, weight: str | None = None) -> DataFrame:
     """About ``rows`` rows of ``df`` for each value of ``per`` (few values), chosen by the hash of ``doc_id``.
 
     All rows stay where a value has no more than that. Reruns choose the same ones.
+    A column named by ``weight`` gets how many rows of ``df`` each one stands for.
     """
     share = {tuple(r[:-1]): rows / r[-1] for r in df.groupBy(*per).agg(F.count("*")).collect()}
     draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")), F.lit(1 << 30)) / F.lit(1 << 30)
-    keep = F.lit(False)
+    keep, stands_for = F.lit(False), F.lit(1.0)
     for values, rate in share.items():
         same = F.lit(True)
         for name, value in zip(per, values, strict=True):
             same = same & F.col(name).eqNullSafe(F.lit(value))
         keep = keep | (same & (draw < rate))
-    return df.filter(keep)
+        stands_for = F.when(same, F.lit(max(1.0, 1 / rate))).otherwise(stands_for)
+    return df.filter(keep).withColumns({weight: stands_for} if weight else {})
 
 
 def labelled(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str, fold: Column, rows: int) -> DataFrame:
     """Texts with their 0/1 ``label``: about ``rows`` of each value, from rows of ``labels`` for which ``fold`` holds.
 
     The labels are thinned out before the join, so only their texts move. A
-    doc_id that carries both values teaches nothing and is left out.
+    doc_id that carries both values teaches nothing and is left out. ``weight`` is how
+    many labels of its value each row stands for, as the sample has another mix of them.
     """
     one = (labels.filter(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & fold)
            .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("_other"))
            .filter("label = _other").drop("_other"))
-    chosen = about(one, rows, "label")
+    chosen = about(one, rows, "label", weight="weight")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("label").cast("double"))
+    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("label").cast("double"), "weight")

@@ -81,16 +81,23 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 11) -> np.ndarray:
 
 
 def train(rows: DataFrame) -> np.ndarray:
-    """Fit on ``text`` and ``label`` (0 or 1) of a bounded sample, in one task. Without a row all scores are 0.5."""
+    """Fit on ``text`` and ``label`` (0 or 1) of a bounded sample, in one task. Without a row all scores are 0.5.
+
+    If there is a ``weight``, the bias is set right for the mix of labels that the sample stands for.
+    """
     ship_package(rows.sparkSession)
+    weight = F.col("weight") if "weight" in rows.columns else F.lit(1.0).alias("weight")
 
     def run(batches):
         batches = list(batches)
         if batches:
-            odds = fit(pa.concat_arrays([b["text"] for b in batches]), np.concatenate([b["label"] for b in batches]))
+            labels, weights = (np.concatenate([b[c] for b in batches]) for c in ("label", "weight"))
+            odds = fit(pa.concat_arrays([b["text"] for b in batches]), labels)
+            if len(np.unique(labels)) == 2:
+                odds[-1] += np.log(weights[labels == 1].mean() / weights[labels == 0].mean())
             yield pa.RecordBatch.from_arrays([pa.array([odds.tobytes()])], ["odds"])
 
-    ordered = rows.select("text", "label").coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    ordered = rows.select("text", "label", weight).coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label")
     found = ordered.mapInArrow(run, "odds binary").collect()
     return np.frombuffer(found[0].odds, np.float32) if found else np.zeros(BUCKETS + 1, np.float32)
 

@@ -110,24 +110,26 @@ def _with_features(docs: DataFrame, lexicons: list[np.ndarray]) -> DataFrame:
 
 
 def train(rows: DataFrame) -> ToxicityModel:
-    """Learn from a bounded sample with ``text`` and ``label`` (1: toxic, 0: not).
+    """Learn from a bounded sample with ``text``, ``label`` (1: toxic, 0: not) and maybe ``weight``.
 
     Three quarters of the rows grow the trees, the others calibrate them. With one
     label only, every text gets that label as its score; without rows, 0.
     """
     ship_package(rows.sparkSession)
-    rows = stored(rows.select("text", "label"), "toxicity-rows")
+    weight = F.col("weight") if "weight" in rows.columns else F.lit(1.0).alias("weight")
+    rows = stored(rows.select("text", "label", weight), "toxicity-rows")
     seen = sorted(r.label for r in rows.select("label").distinct().collect())
     if len(seen) < 2:
         return ToxicityModel([np.empty(0, np.uint64)] * 2, None, None, *seen)
     aside = F.pmod(F.xxhash64("text", F.lit("calibrate")), F.lit(4)) == 0
     lexicons = _lexicons(rows.filter(~aside))
-    table = stored(_with_features(rows, lexicons).select("_dense", "label", aside.alias("aside")), "toxicity-features")
+    table = stored(_with_features(rows, lexicons).select("_dense", "label", "weight", aside.alias("aside")), "toxicity-features")
     trees = GBTClassifier(featuresCol="_dense", labelCol="label", predictionCol="_label", maxIter=12, maxDepth=3,
-                          stepSize=0.3, seed=5).setProbabilityCol("_chance").setRawPredictionCol("_raw")
+                          stepSize=0.3, seed=5, weightCol="weight").setProbabilityCol("_chance").setRawPredictionCol("_raw")
     trees = trees.fit(table.filter("NOT aside").coalesce(4))
     scored = trees.transform(table.filter("aside")).withColumn("_margin", vector_to_array("_chance")[1])
-    calibration = IsotonicRegression(featuresCol="_margin", labelCol="label", predictionCol="_score").fit(scored)
+    calibration = IsotonicRegression(featuresCol="_margin", labelCol="label", predictionCol="_score",
+                                     weightCol="weight").fit(scored)
     return ToxicityModel(lexicons, trees, calibration)
 
 

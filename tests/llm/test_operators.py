@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import language_id, ngram_scoring, quality, source_mix, token_store, toxicity, web_archive
 from candlewick.llm.digest_index import DigestIndex
+from candlewick.llm.jobs import labelled
 
 ODD = [None, "", " \n", "One two.", "one  TWO.", "don't, stop!", "é ÉÉ 12 <|endoftext|>x", "word " * 3000, "a　b"]
 
@@ -135,6 +136,22 @@ def test_quality_and_toxicity_of_held_out_texts(documents):
         assert 0 <= none <= 1
 
 
+def test_scores_follow_the_share_of_all_labels(spark, documents):
+    """One label in eight is 1, but half of the sample; texts that tell nothing must score near an eighth."""
+    draw = random.Random(12)
+    make = lambda: " ".join(draw.choices([f"w{i}" for i in range(40)], k=25))
+    docs = documents(*((i, make()) for i in range(2400)))
+    labels = spark.range(2400).selectExpr("id AS doc_id", "int(id % 8 = 0) AS label_")
+    rows = labelled(spark, docs, labels, "label_", F.lit(True), rows=200).cache()
+    sums = {r.label: (r.n, r.all) for r in rows.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("all")).collect()}
+    assert all(150 < n < 250 for n, _ in sums.values()) and 1600 < sums[0][1] < 2600 and 225 < sums[1][1] < 375
+    new = documents(*((i, make()) for i in range(200)))
+    for module, column, add in ((quality, "quality_score", quality.with_quality),
+                                (toxicity, "toxicity_score", toxicity.with_toxicity)):
+        scores = [r[column] for r in add(new, module.train(rows)).collect()]
+        assert sorted(scores)[100] < 0.3, column
+
+
 def test_language_model_scores(documents, monkeypatch):
     draw = random.Random(8)
     make = lambda n: " ".join(draw.choice(["the", "The", "of", "a", f"r{draw.randint(0, 60)}"]) for _ in range(n))
