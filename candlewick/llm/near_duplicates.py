@@ -151,16 +151,18 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
     ).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, row: str | None = None) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a similarity of ``percent`` hundredths or more.
 
     Words are split at white space and A-Z lower-cased. A text with fewer words is
     one shingle; null texts and texts without words have none and stay alone.
     Returns one row per document, in any order: ``doc_id``, ``text_hash``
     (xxhash64 of the text), ``n_shingles``, ``component_id`` (smallest ``doc_id``
-    that can be reached through links, itself included) and ``kept`` (``doc_id`` is
-    that one). Other columns are not read. A null ``doc_id`` is never the smallest
-    unless its group has no other, and then ``component_id`` is null and ``kept`` true.
+    that can be reached through links, itself included) and ``kept``, which is true for
+    exactly one row of each group: of those with that ``doc_id``, the first by
+    ``text_hash`` and then by row. Other columns are not read, but for the one that
+    ``row`` names: a stored number of each row, which is returned, too. A null ``doc_id``
+    is never the smallest unless its group has no other, and then ``component_id`` is null.
 
     Equal sets count once. In each bucket, all sets are compared with its most central one, the hub.
     Where a bucket still holds sets of several components, those of them are compared,
@@ -173,8 +175,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     def sketch(text: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sketch(shard, size) for _, shard in blocks(text)] or [_sketch(text, size)])
 
-    docs = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s"))
-                  .select("doc_id", "text_hash", "s.*", F.monotonically_increasing_id().alias("row")), "sketches")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    docs = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s"), number.alias("row"))
+                  .select("doc_id", "text_hash", "s.*", "row"), "sketches")
     nodes = stored(docs.filter("n > 0").select("node", "row", "bands").dropDuplicates(["node"]), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
@@ -197,11 +200,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     more = _confirmed(_sharing_rare(sets.join(open_, "node"), percent), sets, percent)
     found = stored(components(links.unionAll(more)), "components")
 
-    smallest = (docs.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
+    turn = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "row")
+    smallest = (docs.filter("n > 0").groupBy("node").agg(F.min(turn).alias("least"))
                 .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    least = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = smallest.join(least, "component").select("node", "component_id")
+    least = smallest.groupBy("component").agg(F.min("least").alias("first"))
+    groups = smallest.join(least, "component").select(
+        "node", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row"))
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (docs.select("doc_id", "text_hash", "n", "node").join(groups, "node", "left")
-            .select("doc_id", "text_hash", F.col("n").alias("n_shingles"), own.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    kept = (F.col("n") == 0) | (F.col("row") == F.col("first_row"))
+    return docs.select("doc_id", "text_hash", "n", "node", "row").join(groups, "node", "left").select(
+        "doc_id", "text_hash", F.col("n").alias("n_shingles"), own.alias("component_id"), kept.alias("kept"),
+        *([F.col("row").alias(row)] if row else []))

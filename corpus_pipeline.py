@@ -28,9 +28,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and every document without words."""
-    groups = near_duplicates.near_duplicates(docs)
-    gone = groups.filter("NOT kept").select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash"))
-    return docs.join(gone.distinct(), F.expr("doc_id <=> _gone AND xxhash64(text) = _hash"), "left_anti")
+    own, back = shielded(docs, "doc_id", "text")
+    own = stored(own.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    gone = near_duplicates.near_duplicates(own, row="_row").filter("NOT kept").select("_row")
+    return own.join(gone, "_row", "left_anti").select(*back)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

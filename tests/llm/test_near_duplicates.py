@@ -2,6 +2,7 @@ import random
 
 from candlewick.llm.components import components
 from candlewick.llm.near_duplicates import near_duplicates
+from corpus_pipeline import drop_near_duplicates
 
 
 def reachable(nodes, links):
@@ -64,5 +65,15 @@ def test_a_crowd_that_no_single_hub_links(documents):
 def test_repeated_rows_null_ids_and_no_rows(documents):
     rows = near_duplicates(documents((1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None))).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [
-        (0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True)]
+        (0, 0, True), (0, 1, False), (1, 1, False), (1, 1, True)]
     assert near_duplicates(documents()).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    """Also if a table was landed twice, near copies share an id, or no row of a group has one."""
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "a b c"), (2, "A b c"), (3, long), (3, long + " end"), (None, "x y"), (None, "X y"), (4, None), (5, "alone")]
+    left = drop_near_duplicates(spark, documents(*rows, *rows), "")
+    assert left.columns == documents().columns
+    assert sorted((r.doc_id or 0, (r.text or "")[:2].lower()) for r in left.collect()) == [
+        (0, "x "), (1, "a "), (3, "w0"), (4, ""), (4, ""), (5, "al")]
