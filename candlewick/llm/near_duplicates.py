@@ -12,19 +12,30 @@ from candlewick.llm.jobs import stored
 from candlewick.llm.texts import SPACED, Texts, blocks, mix
 from candlewick.session import ship_package
 
-#: Signature: 32 bands of 8 bins. Two sets with a similarity of 0.85 share no band with a chance of 4 in 100,000.
-BANDS, ROWS = 32, 8
-BINS = BANDS * ROWS
+#: Hashes in a signature, and the most that make up a band.
+BINS, MOST_ROWS = 256, 64
+
+#: Chance that two sets which are just similar enough share no band.
+MISSED = 4e-5
 
 #: Bytes of a shingle's hash that are kept to confirm links.
 KEPT = 5
 
 _RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(1, 1 << 63, max(ROWS, 64), np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RANDOM.integers(1, 1 << 63, MOST_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Row i: the order in which the bin i, when empty, asks the others for a value.
 _ASK = np.stack([_RANDOM.permutation(BINS) for _ in range(BINS)])
 
 
+def layout(percent: int) -> tuple[int, int]:
+    """Bands, and bins in each: as many bins as `MISSED` allows at that similarity, then as few bands."""
+    for rows in range(MOST_ROWS, 0, -1):
+        for bands in range(1, BINS // rows + 1):
+            if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+                return bands, rows
+    return BINS, 1
+
+
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of each text's different shingles of ``size`` lower-cased words, end to end, and their offsets.
 
@@ -74,20 +85,20 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return table
 
 
-def _sketch(array: pa.Array, size: int) -> pa.StructArray:
+def _sketch(array: pa.Array, size: int, bands: int, rows: int) -> pa.StructArray:
     values, offsets = shingle_sets(Texts.of(array), size)
     sizes = np.diff(offsets)
     some = sizes > 0
     node = np.zeros(len(sizes), np.int64)
     if some.any():
         node[some] = mix(np.add.reduceat(mix(values + np.uint64(9)), offsets[:-1][some])).view(np.int64)
-    table = signatures(values, np.append(offsets[:-1][some], len(values))).reshape(-1, BANDS, ROWS)
-    bands = mix((table * _FACTORS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    table = signatures(values, np.append(offsets[:-1][some], len(values)))[:, :bands * rows].reshape(-1, bands, rows)
+    buckets = mix((table * _FACTORS[:rows]).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
     packed = (values >> np.uint64(64 - 8 * KEPT)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT]
     return pa.StructArray.from_arrays(
         [pa.array(sizes), pa.array(node, mask=~some),
-         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(some * BANDS)]), pa.int32()),
-                                  pa.array(bands.ravel().view(np.int64))),
+         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(some * bands)]), pa.int32()),
+                                  pa.array(buckets.ravel().view(np.int64))),
          pa.LargeBinaryArray.from_buffers(
              pa.large_binary(), len(sizes),
              [None, pa.py_buffer(offsets.astype(np.int64) * KEPT), pa.py_buffer(np.ascontiguousarray(packed))])
@@ -170,10 +181,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, row: str
     """
     spark = docs.sparkSession
     ship_package(spark)
+    bands, rows_each = layout(percent)
 
     @F.arrow_udf("n long, node long, bands array<long>, shingles binary")
     def sketch(text: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_sketch(shard, size) for _, shard in blocks(text)] or [_sketch(text, size)])
+        return pa.concat_arrays([_sketch(shard, size, bands, rows_each) for _, shard in blocks(text)]
+                                or [_sketch(text, size, bands, rows_each)])
 
     number = F.col(row) if row else F.monotonically_increasing_id()
     docs = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s"), number.alias("row"))

@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
+
 from candlewick.llm.components import components
-from candlewick.llm.near_duplicates import near_duplicates
+from candlewick.llm.near_duplicates import layout, near_duplicates, signatures
 from corpus_pipeline import drop_near_duplicates
 
 
@@ -69,6 +71,22 @@ def test_repeated_rows_null_ids_and_no_rows(documents):
     assert near_duplicates(documents()).count() == 0
 
 
+def test_sets_at_the_limit_share_a_band():
+    random_ = np.random.default_rng(3)
+    for percent in (70, 80, 85, 95):
+        bands, rows = layout(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 4e-5 and bands * rows <= 256
+        missed = 0
+        for _ in range(20):
+            values = random_.integers(0, 1 << 63, (100, 4000), np.uint64) * np.uint64(2)
+            few = 4000 * percent // 100  # one set holds the other
+            one, two = (signatures(np.sort(v, axis=1).ravel(), np.arange(101) * v.shape[1]) for v in (values, values[:, :few]))
+            same = (one == two)[:, :bands * rows].reshape(-1, bands, rows).all(axis=2).any(axis=1)
+            missed += int((~same).sum())
+        assert missed <= 1
+    assert layout(85) == (32, 8)
+
+
 def test_one_row_of_each_group_stays(spark, documents):
     """Also if a table was landed twice, near copies share an id, or no row of a group has one."""
     long = " ".join(f"w{i}" for i in range(60))
