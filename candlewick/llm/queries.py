@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import (
     decontamination,
+    filter_audit,
     language_id,
     near_duplicates,
     ngram_scoring,
     quality,
     source_mix,
+    token_alignment,
+    token_counts,
     token_store,
     toxicity,
     web_archive,
@@ -106,3 +109,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("hits.items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "hits.items").cast("binary"), 256).alias("items_sha256"),
                         (F.size("hits.runs") > 0).alias("contaminated"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                          limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a context of ``limit`` holds."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.with_token_counts(_docs(spark, data_dir), model).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language in every order, and each filter's fair share."""
+    return filter_audit.filter_steps(_docs(spark, data_dir, "lang"), read_table(spark, data_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the tokens of a byte-level and a SentencePiece tokenizer end together in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.with_alignment(_docs(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                                          os.path.join(folder, "piece_bpe_32k.model"))

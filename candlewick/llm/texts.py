@@ -129,3 +129,29 @@ def blocks(array: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
         stop = max(start + 1, int(np.searchsorted(total, before + limit, "right")))
         yield start, array.slice(start, stop - start)
         start = stop
+
+
+def portions(array: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Non-empty strings behind one more space, about ``limit`` bytes at once, each with the row that it is from.
+
+    A longer string comes in portions, cut before a space that follows a visible
+    ASCII character and is not the last one; only a string without such a place stays whole.
+    """
+    for start, block in blocks(array, limit):
+        rows = np.flatnonzero(pc.greater(pc.binary_length(block), 0).fill_null(False).to_numpy(zero_copy_only=False))
+        if not len(rows):
+            continue
+        block = pc.binary_join_element_wise(pa.scalar("", block.type), block.take(rows), pa.scalar(" ", block.type))
+        texts = Texts.of(block)
+        if len(texts) > 1 or len(texts.data) <= limit + 1:
+            yield start + rows, block
+            continue
+        data = texts.data
+        places = np.flatnonzero((data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)) + 1
+        places = np.append(places[places < len(data) - 1], len(data))
+        begin = 0
+        while begin < len(data):
+            after = int(np.searchsorted(places, begin, "right"))
+            end = int(places[max(after, int(np.searchsorted(places, begin + limit, "right")) - 1)])
+            yield start + rows, pa.array([data[begin:end].tobytes().decode()], pa.large_string())
+            begin = end
