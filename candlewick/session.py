@@ -53,6 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Bytes of rows handed to a Python function at once, where the session names no other bound: 10,000 long texts
+#: and what is made of them would fill a worker.
+BATCH_BYTES = 4 << 20
+
 _SHIPPED: set[str] = set()
 
 
@@ -60,12 +64,16 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that run its functions.
 
     Zips the package once per application into the shared checkpoint folder,
-    on whatever file system that is, and adds it with ``addPyFile``.
+    on whatever file system that is, and adds it with ``addPyFile``. Also
+    bounds the bytes of each batch that such functions get.
     """
     import io
     import pathlib
     import zipfile
 
+    batch_limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(batch_limit, None) is None:
+        spark.conf.set(batch_limit, str(BATCH_BYTES))
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
