@@ -87,3 +87,10 @@ def complete_rows(features: DataFrame, inputs: list[str] = MODEL_INPUTS) -> Data
     for c in inputs:
         cond = cond & F.col(c).isNotNull()
     return features.filter(cond)
+
+
+def numbered_history(candles: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add each candle's ``position`` in its asset's history (1 the earliest) and ``hours_since_previous``."""
+    frame, w = blocked(candles, [KEY], [TIME], before=1, block_rows=block_rows, bucket=F.date_trunc("month", F.col(TIME)))
+    hours = (F.unix_micros(TIME) - F.unix_micros(F.lag(TIME).over(w))) / 3.6e9
+    return own_rows(frame.withColumn("hours_since_previous", hours), keep_pos=True).withColumnRenamed(POS, "position")

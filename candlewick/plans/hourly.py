@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import hourly as H
 from candlewick.operators import monitoring as M
+from candlewick.operators.correlation import correlations
 from candlewick.plans import inputs
 from candlewick.schemas import HOURLY_FEATURES, MODEL_INPUTS
 from candlewick.session import run_folder
-from candlewick.sources.sinks import write_features
+from candlewick.sources.sinks import write_features, write_ordered
 
 KEYS = ["crypto_id", "candle_time"]
 
@@ -180,3 +181,17 @@ def training_scan(spark: SparkSession, data_dir: str, hourly_path: str | None =
         return rows.select(*KEYS, F.array(*[F.col(c) for c in inputs_]).alias("features"),
                            F.col("target").cast("int"))
     raise FileNotFoundError("neither an hourly nor a sparse feature table was found")
+
+
+def time_order(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The hourly history written in ascending time per asset, with each candle's place and distance from the last."""
+    candles = inputs.merged_candles(spark, data_dir).select(*KEYS, "open", "high", "low", "close", "volume")
+    history = H.numbered_history(candles)
+    path = out or run_folder(spark, "hourly_history")
+    return write_ordered(history, path, *KEYS).select(*KEYS, "position", "close", "hours_since_previous")
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of hourly returns between every two assets, over the hours that both have."""
+    found = correlations(pct_change(spark, data_dir), *KEYS, "price_change_1h")
+    return found.select(F.col("a").alias("asset_a"), F.col("b").alias("asset_b"), F.col("n").alias("n_hours"), "correlation")

@@ -51,15 +51,24 @@ def is_valid() -> Column:
             & F.col("price_usd").isNotNull() & (F.col("price_usd") != F.lit(0.0)))
 
 
+def outcome() -> Column:
+    """``valid``, or why a decoded record isn't: ``undecodable`` JSON, ``no_asset`` or ``no_price``.
+
+    Any JSON value can be decoded; NaN and infinities may stand in it as bare words.
+    """
+    value = F.col("msg_value")
+    decodable = F.from_json(value, "map<string,string>").isNotNull() | F.try_parse_json(value).isNotNull()
+    named = F.col("crypto_id").isNotNull() & (F.col("crypto_id") != "")
+    return (F.when(is_valid(), F.lit("valid")).when(~decodable, F.lit("undecodable"))
+            .when(~named, F.lit("no_asset")).otherwise(F.lit("no_price")))
+
+
 def split_valid(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split decoded ticks into valid ones and rejected ones with their raw value."""
     ok = is_valid()
     valid = decoded.filter(ok)
-    reason = (F.when(F.col("crypto_id").isNull() & F.col("price_usd").isNull(), F.lit("undecodable"))
-              .when(F.col("crypto_id").isNull() | (F.col("crypto_id") == ""), F.lit("no_asset"))
-              .otherwise(F.lit("no_price")))
     rejected = decoded.filter(~F.coalesce(ok, F.lit(False))).select(
-        "msg_partition", "msg_offset", "msg_key", "msg_value", "broker_time", reason.alias("reason"))
+        "msg_partition", "msg_offset", "msg_key", "msg_value", "broker_time", outcome().alias("reason"))
     return valid, rejected
 
 
