@@ -100,3 +100,21 @@ def own_rows(df: DataFrame, keep_pos: bool = False) -> DataFrame:
 def trailing(window, k: int):
     """Frame of the last ``k`` rows up to and including the current one."""
     return window.rowsBetween(1 - k, 0)
+
+
+def times_at(rows: DataFrame, time: str, ranks: Sequence[int]) -> list:
+    """For each of ``ranks``, the earliest ``time`` at or before which at least that many rows lie.
+
+    Rows are counted by day; only the days that hold a rank are counted by moment. NULL times don't count.
+    """
+    day = F.date_trunc("day", F.col(time)).alias("_day")
+    timed = rows.filter(F.col(time).isNotNull()).select(day, F.col(time).alias("_time"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # a row for each day
+    days = timed.groupBy("_day").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    holds = F.exists(F.array(*map(F.lit, ranks)), lambda r: (r > F.col("_before")) & (r <= F.col("_before") + F.col("_n")))
+    upto = F.sum("_n").over(Window.partitionBy("_day").orderBy("_time"))
+    moments = (timed.join(days.filter(holds).select("_day", "_before"), "_day").groupBy("_day", "_before", "_time")
+               .agg(F.count(F.lit(1)).alias("_n")).withColumn("_upto", F.col("_before") + upto))
+    found = moments.agg(*(F.min(F.when(F.col("_upto") >= r, F.col("_time"))).alias(str(i)) for i, r in enumerate(ranks)))
+    return list(found.first())

@@ -8,7 +8,7 @@ table of at most nine cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.indicators import direction
@@ -27,6 +27,26 @@ def realised_moves(wide: DataFrame, threshold: float = MOVE_THRESHOLD,
     return out.withColumn("realised", direction(F.col("_r"), threshold)).drop("_r")
 
 
+def daily_returns(wide: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """What following each model's stored predictions would have earned, by ``model_variant`` and ``day``.
+
+    A predicted point holds a position to its asset's next priced point and earns its class times the
+    relative move; points without a price, or with price 0, open none. Returns are added up, and ``drawdown`` is how far
+    the sum lies below its highest value so far, at least 0.
+    """
+    frame, w = blocked(wide.filter(F.col("price").isNotNull()), ["crypto_id"], ["point_time"], before=0, after=1,
+                       block_rows=block_rows)
+    move = F.try_divide(F.lead("price", 1).over(w), F.col("price")) - 1.0
+    held = own_rows(frame.withColumn("_earned", F.col("prediction") * move)).filter(
+        F.col("_earned").isNotNull() & F.col("model_variant").isNotNull())
+    days = held.groupBy("model_variant", F.to_date("point_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_positions"), F.sum("_earned").alias("day_return"))
+    so_far = Window.partitionBy("model_variant").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("cumulative_return", F.sum("day_return").over(so_far))
+    peak = F.greatest(F.lit(0.0), F.max("cumulative_return").over(so_far))
+    return days.withColumn("drawdown", peak - F.col("cumulative_return"))
+
+
 def scored_points(moves: DataFrame) -> DataFrame:
     """Scored points: (actual, predicted, model_variant); ``actual`` is NULL without a realised move."""
     return (moves.filter(F.col("prediction").isNotNull())

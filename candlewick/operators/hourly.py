@@ -6,7 +6,7 @@ one shuffle serves every frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import indicators as ind
@@ -25,8 +25,7 @@ def hourly_features(candles: DataFrame, threshold: float = TARGET_THRESHOLD,
     ``candles`` has one row per (crypto_id, candle_time) with open, high, low,
     close and volume. Windows count rows; missing hours are not filled.
     """
-    reach = ind.ewm_horizon(12, 26) + ind.ewm_horizon(9)
-    frame, w = blocked(candles, [KEY], [TIME], before=reach, after=1, block_rows=block_rows,
+    frame, w = blocked(candles, [KEY], [TIME], before=REACH, after=1, block_rows=block_rows,
                        bucket=F.date_trunc("month", F.col(TIME)))
     p = F.col("close")
     ret = ind.rel_change(p, w, 1)
@@ -81,6 +80,28 @@ def hourly_features(candles: DataFrame, threshold: float = TARGET_THRESHOLD,
     return out.select(*base, *HOURLY_FEATURES, "next_return", "target")
 
 
+#: Candles before one that its indicators reach back to, the exponential means included.
+REACH = ind.ewm_horizon(12, 26) + ind.ewm_horizon(9)
+
+
+def latest_candles(candles: DataFrame, n: int) -> DataFrame:
+    """The latest ``n`` candles of each asset with their ``rank``, 1 the latest.
+
+    Candles are counted per month first. Only months that reach into the latest
+    ``n`` are ranked, each by itself, so no task sorts an asset's whole history.
+    """
+    c = candles.withColumn("_month", F.date_trunc("month", TIME))
+    later = Window.partitionBy(KEY).orderBy(F.col("_month").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    months = (c.groupBy(KEY, "_month").agg(F.count(F.lit(1)).alias("_n"))
+              .select(F.col(KEY).alias("_asset"), F.col("_month").alias("_of"),
+                      F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
+              .filter(F.col("_later") < n))
+    in_month = Window.partitionBy(KEY, "_month").orderBy(F.col(TIME).desc())
+    return (c.join(months, F.expr(f"{KEY} <=> _asset AND _month <=> _of"))
+            .withColumn("rank", F.col("_later") + F.row_number().over(in_month)).filter(F.col("rank") <= n)
+            .drop("_month", "_asset", "_of", "_later"))
+
+
 def complete_rows(features: DataFrame, inputs: list[str] = MODEL_INPUTS) -> DataFrame:
     """Rows usable for training: every model input and the target present."""
     cond = F.col("target").isNotNull()

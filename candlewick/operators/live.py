@@ -66,6 +66,13 @@ def tick_direction(valid: DataFrame, threshold: float = 0.005,
     return out.withColumn("target", direction(F.col("next_return"), threshold))
 
 
+def labelled_features(valid: DataFrame, threshold: float = 0.005, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """All live model inputs per valid tick with the direction of the next tick, from one pass over the series."""
+    rows = price_buffer(valid, block_rows=block_rows, lookahead=True)
+    target = direction(F.try_divide("next_price", "price_usd") - 1.0, threshold)
+    return with_live_features(rows).withColumn("target", target).drop("prices", "next_price")
+
+
 def last_ticks(valid: DataFrame, k: int) -> DataFrame:
     """Per asset, the prices of its last ``k`` distinct valid ticks, oldest first.
 

@@ -40,6 +40,8 @@ def placed_for_training(train: DataFrame, inputs: list[str]) -> DataFrame:
 
 
 CLASSES = [-1, 0, 1]
+#: Column in which a boosted model says which classes it was trained on.
+SEEN = "_seen_classes"
 
 # Forest settings of the direction model.
 FOREST = {"numTrees": 200, "maxDepth": 15, "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"}
@@ -162,6 +164,10 @@ def fit_direction_model(train: DataFrame, kind: str = "forest", params: dict | N
         data = data.join(F.broadcast(w), "target")
     stages = [scaler_stage(stats), VectorAssembler(inputCols=[f"{c}__z" for c in inputs], outputCol="features"),
               _classifier(kind, params, weighted)]
+    if kind == "boosted":
+        seen = {r["target"] for r in train.select("target").distinct().collect()}
+        flags = ", ".join("1D" if c in seen else "0D" for c in CLASSES)
+        stages.append(SQLTransformer(statement=f"SELECT *, array({flags}) AS {SEEN} FROM __THIS__"))
     return Pipeline(stages=stages).fit(data)
 
 
@@ -170,7 +176,7 @@ def class_probabilities(scored: DataFrame, kind: str) -> DataFrame:
     if kind == "boosted":
         # One-vs-rest margins to per-class logistic scores, normalised to sum to 1.
         raw = vector_to_array("rawPrediction")
-        scores = F.transform(raw, lambda m: 1.0 / (1.0 + F.exp(-2.0 * m)))
+        scores = F.zip_with(raw, F.slice(SEEN, 1, F.size(raw)), lambda m, seen: seen / (1.0 + F.exp(-2.0 * m)))
         probs = F.transform(scores, lambda s: s / F.aggregate(scores, F.lit(0.0), lambda a, x: a + x))
     else:
         probs = vector_to_array("probability")
@@ -212,7 +218,7 @@ def score(rows: DataFrame, model: PipelineModel | None, kind: str = "forest", in
     out = out.withColumn("label", direction_label_name(F.col("prediction"), label_fallback))
     blank = {c: F.when(F.col("_complete"), F.col(c)) for c in MODEL_OUTPUTS}
     out = out.withColumns(blank).withColumns({c: F.col(f"_orig_{c}") for c in inputs})
-    drop = ["_complete", "features", "rawPrediction", "probability"] + [f"_orig_{c}" for c in inputs]
+    drop = ["_complete", SEEN, "features", "rawPrediction", "probability"] + [f"_orig_{c}" for c in inputs]
     drop += [f"{c}__z" for c in inputs]
     return out.drop(*[c for c in drop if c in out.columns])
 

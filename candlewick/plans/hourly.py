@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import hourly as H
@@ -96,22 +96,9 @@ def features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_n(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
-    """The latest ``n`` candles of each asset, rank 1 the latest.
-
-    Candles are counted per month first. Only months that reach into the latest
-    ``n`` are ranked, each by itself, so no task sorts an asset's whole history.
-    """
-    c = inputs.merged_candles(spark, data_dir).select(*KEYS, "close", F.date_trunc("month", "candle_time").alias("_month"))
-    later = (Window.partitionBy("crypto_id").orderBy(F.col("_month").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    months = (c.groupBy("crypto_id", "_month").agg(F.count(F.lit(1)).alias("_n"))
-              .select(F.col("crypto_id").alias("_asset"), F.col("_month").alias("_of"),
-                      F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
-              .filter(F.col("_later") < n))
-    in_month = Window.partitionBy("crypto_id", "_month").orderBy(F.col("candle_time").desc())
-    return (c.join(months, F.expr("crypto_id <=> _asset AND _month <=> _of"))
-            .withColumn("rank", F.col("_later") + F.row_number().over(in_month)).filter(F.col("rank") <= n)
-            .select(*KEYS, F.col("rank").cast("int"), "close"))
+    """The latest ``n`` candles of each asset, rank 1 the latest."""
+    candles = inputs.merged_candles(spark, data_dir).select(*KEYS, "close")
+    return H.latest_candles(candles, n).select(*KEYS, F.col("rank").cast("int"), "close")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,11 @@ from candlewick.operators import hourly as H
 from candlewick.operators import live as L
 from candlewick.operators import modeling as MD
 from candlewick.plans import inputs
+from candlewick.functions.series import times_at
 from candlewick.schemas import MODEL_INPUTS
 from candlewick.session import run_folder
 from candlewick.sources import points as P
+from candlewick.sources.candles import latest_per_key
 from candlewick.sources.sinks import write_features
 from candlewick.sources.tables import read_table
 
@@ -57,21 +61,34 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.class_weights(_rows(spark, data_dir))
 
 
+def _stratified(rows: DataFrame) -> DataFrame:
+    return MD.stratified_split(rows, KEYS)
+
+
+def split_at(time: str, cutoff) -> Callable[[DataFrame], DataFrame]:
+    """A split that trains on rows up to and including ``cutoff`` and tests on later ones."""
+    return lambda rows: rows.withColumn("is_test", F.col(time) > F.lit(cutoff))
+
+
+class NoTrainingRows(ValueError):
+    """There is no complete row to train on."""
+
+
 def fit_and_evaluate(spark: SparkSession, rows: DataFrame, kind: str = "forest", params: dict | None = None,
-                     inputs_: list[str] = MODEL_INPUTS):
-    """Split, fit on the training side and score the test side.
+                     inputs_: list[str] = MODEL_INPUTS, split: Callable[[DataFrame], DataFrame] = _stratified):
+    """Split (which adds ``is_test``), fit on the training side and score the test side.
 
     Returns ``(model, scored test rows, metrics dict)``. The scored rows are
     written under the checkpoint root and read back, so the cached inputs can
     be released and nothing upstream is recomputed later.
     """
-    split = MD.stratified_split(rows, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = split.agg(F.count_if(~F.col("is_test")).alias("n_train_samples"),
+    parts = split(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = parts.agg(F.count_if(~F.col("is_test")).alias("n_train_samples"),
                        F.count_if(F.col("is_test")).alias("n_test_samples")).first()
     if counts["n_train_samples"] + counts["n_test_samples"] == 0:
-        raise ValueError("no complete training rows")
-    train = split.filter(~F.col("is_test")).drop("is_test")
-    test = split.filter(F.col("is_test")).drop("is_test")
+        raise NoTrainingRows("no complete training rows")
+    train = parts.filter(~F.col("is_test")).drop("is_test")
+    test = parts.filter(F.col("is_test")).drop("is_test")
     model = MD.fit_direction_model(train, kind, params, inputs=inputs_)
     path = run_folder(spark, f"{kind}_test_scores")
     MD.score(test, model, kind, inputs=inputs_).write.mode("overwrite").parquet(path)
@@ -80,7 +97,7 @@ def fit_and_evaluate(spark: SparkSession, rows: DataFrame, kind: str = "forest",
     metrics = E.classification_metrics(pairs).drop("n").first().asDict()
     metrics.update(counts.asDict())
     metrics["n_features"] = len(inputs_)
-    split.unpersist()
+    parts.unpersist()
     rows.unpersist()
     return model, scored, metrics
 
@@ -234,3 +251,85 @@ def sparse_model_train(spark: SparkSession, data_dir: str, model_dir: str | None
     return spark.createDataFrame([tuple(m[k] for k in ["accuracy", "precision_weighted", "recall_weighted",
                                                         "f1_weighted", "n_train_samples", "n_test_samples",
                                                         "n_features"])], schema)
+
+
+def _majority_share(scored: DataFrame) -> float | None:
+    """Share of the most frequent class among scored test rows: what always naming it would get right."""
+    sizes = [r["count"] for r in scored.groupBy("target").count().collect()]
+    return max(sizes) / sum(sizes) if sizes else None
+
+
+def live_model_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the direction forest on the features that it is served with, and test it on later ticks only.
+
+    The cut-off is the earliest time with 80 % of the complete rows (85 % of fewer than 100) at or before it.
+    """
+    ticks = L.labelled_features(inputs.valid_ticks(spark, data_dir, distinct=False)).filter("fetch_time IS NOT NULL")
+    path = run_folder(spark, "live_training_rows")
+    H.complete_rows(ticks).select("crypto_id", "fetch_time", *MODEL_INPUTS, F.col("target").cast("int")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    n = rows.count()
+    if not n:
+        raise NoTrainingRows("no complete live rows")
+    cutoff, = times_at(rows, "fetch_time", [-(-n * (85 if n < 100 else 80) // 100)])
+    model, scored, m = fit_and_evaluate(spark, rows, split=split_at("fetch_time", cutoff))
+    m["majority_share"] = _majority_share(scored)
+    MD.save_bundle(spark, model, model_dir or run_folder(spark, "live_model"),
+                   {"profile": "live", "kind": "forest", "features": MODEL_INPUTS, "params": MD.FOREST, "metrics": m})
+    names = ["accuracy", "precision_weighted", "recall_weighted", "f1_weighted", "majority_share"]
+    sizes = ["n_train_samples", "n_test_samples", "n_features"]
+    return spark.createDataFrame([(cutoff, *(m[c] for c in names + sizes))], "cutoff_time timestamp, " + ", ".join(
+        [f"{c} double" for c in names] + [f"{c} long" for c in sizes]))
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str, out: str | None = None, folds: int = 5) -> DataFrame:
+    """Retrain at successive dates on all that was known, and test on the candles up to the next date.
+
+    Each fold's bundle is saved with its parameters and metrics.
+    """
+    rows = _rows(spark, data_dir)
+    n = rows.count()
+    if not n:
+        raise NoTrainingRows("no complete training rows")
+    cutoffs = times_at(rows, "candle_time", [-(-i * n // (folds + 1)) for i in range(1, folds + 1)] + [n])
+    out, found = out or run_folder(spark, "walk_forward"), []
+    for fold, (cutoff, end) in enumerate(zip(cutoffs, cutoffs[1:]), 1):
+        model, scored, m = fit_and_evaluate(spark, rows.filter(F.col("candle_time") <= F.lit(end)),
+                                            split=split_at("candle_time", cutoff))
+        m["majority_share"] = _majority_share(scored)
+        MD.save_bundle(spark, model, f"{out}/fold={fold}", {
+            "profile": "hourly", "kind": "forest", "features": MODEL_INPUTS, "params": MD.FOREST, "metrics": m})
+        found.append((fold, cutoff, end, *(m[c] for c in (
+            "n_train_samples", "n_test_samples", "accuracy", "f1_weighted", "majority_share"))))
+    return spark.createDataFrame(found, "fold int, cutoff_time timestamp, test_end timestamp, n_train_samples long, "
+                                 "n_test_samples long, accuracy double, f1_weighted double, majority_share double")
+
+
+def next_move_forecast(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
+    """The next candle's direction for each asset by each saved model, from its latest candle.
+
+    The models ``hourly`` and ``sparse`` under ``models_root`` are trained when they are missing. Each
+    gets the inputs that its own bundle lists. An asset without all of them, or without a model, keeps
+    its row with NULLs.
+    """
+    from candlewick.operators import sparse as SP
+
+    root = models_root or run_folder(spark, "forecast_models")
+    hourly = H.latest_candles(inputs.merged_candles(spark, data_dir), H.REACH + 1).drop("rank")
+    profiles = {"hourly": (H.hourly_features(hourly), direction_model_train),
+                "sparse": (SP.sparse_features(inputs.sparse_candles(spark, data_dir)), sparse_model_train)}
+    found = None
+    for profile, (features, train) in profiles.items():
+        bundle = MD.load_bundle(spark, f"{root}/{profile}")
+        if bundle is None:
+            try:
+                train(spark, data_dir, f"{root}/{profile}")
+                bundle = MD.load_bundle(spark, f"{root}/{profile}")
+            except NoTrainingRows:
+                pass
+        model, meta = bundle or (None, {})
+        latest = latest_per_key(features, ["crypto_id"], ["candle_time"])
+        rows = MD.score(latest, model, **X.scoring(meta)).select(
+            F.lit(profile).alias("profile"), *KEYS, F.col("close").alias("price"), *MD.MODEL_OUTPUTS)
+        found = rows if found is None else found.unionByName(rows)
+    return found

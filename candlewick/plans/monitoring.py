@@ -97,3 +97,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class report of stored predictions with accuracy, macro and weighted rows."""
     return E.class_report(_pairs(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and cumulative return of the stored predictions as market positions, per model variant."""
+    return E.daily_returns(P.pivot_points(read_table(spark, data_dir, "price_points")))
