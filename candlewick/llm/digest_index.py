@@ -43,7 +43,8 @@ class DigestIndex:
 
         Texts are equal when they are after dropping all ASCII white space; null
         counts as empty. Of equal texts that are new, the row with most code points,
-        then the smallest ``doc_id`` (null last) stays; of texts that the index has, none does.
+        then the smallest ``doc_id`` (null last) stays. Of texts that the index has, only the document that
+        stands for them there does, so adding the same rows again, as after a lost job, gives the same answer.
         Returns a row for each row of ``docs``: ``doc_id``, ``keep_id`` (the document
         that stands for its text), ``group_size`` (rows of ``docs`` with that text),
         ``kept`` and ``digest``. Of identical rows one is kept. Other columns are not read.
@@ -61,7 +62,7 @@ class DigestIndex:
             "digest", F.col("best.doc_id").alias("keep_id"), F.col("best.n_points").alias("n_points"),
             F.col("best.row").alias("row")), "digests-new")
         known = groups.join(self.rows().hint("merge").select("digest", "keep_id"), "digest").select(
-            "digest", "keep_id", F.lit(None).cast("long").alias("row"), "group_size")
+            "digest", "keep_id", F.when(F.col("best.doc_id") == F.col("keep_id"), F.col("best.row")).alias("row"), "group_size")
         first = groups.select("digest", "group_size").join(new, "digest").select("digest", "keep_id", "row", "group_size")
         decided = stored(known.unionAll(first), "digests-decided")
         (new.select("digest", "keep_id", "n_points").repartition(self.buckets, "digest").write.format("parquet")

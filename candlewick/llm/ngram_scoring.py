@@ -88,14 +88,23 @@ class Filter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """For each key the highest level up to which all are entered, or 0."""
-        out, left, level = np.zeros(len(keys), np.int64), np.flatnonzero(self.sizes[self._part(keys)]), 0
-        while len(left):
+        keys, back = np.unique(keys, return_inverse=True)
+        part, out, level = self._part(keys), np.zeros(len(keys), np.int64), 0
+        left = np.flatnonzero(self.sizes[part])
+        # What stays the same from one level to the next is worked out once.
+        held = [left, keys[left], mix(keys[left]) | np.uint64(1), self.sizes[part[left]], self.starts[part[left]]]
+        while len(held[0]):
             level += 1
+            held.append(mix(held[1] + np.uint64(level) * END))
             for probe in range(PROBES):
-                at = self._place(keys[left], level, probe)
-                left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
-            out[left] = level
-        return out
+                _, _, step, size, start, first = held
+                at = ((first + np.uint64(probe) * step) % size).astype(np.int64) + start
+                entered = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+                if not entered.all():
+                    held = [values[entered] for values in held]
+            held.pop()
+            out[held[0]] = level
+        return out[back]
 
 
 def _tally(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatch]:

@@ -97,7 +97,7 @@ def train(rows: DataFrame) -> np.ndarray:
                 odds[-1] += np.log(weights[labels == 1].mean() / weights[labels == 0].mean())
             yield pa.RecordBatch.from_arrays([pa.array([odds.tobytes()])], ["odds"])
 
-    ordered = rows.select("text", "label", weight).coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    ordered = rows.select("text", "label", weight).repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
     found = ordered.mapInArrow(run, "odds binary").collect()
     return np.frombuffer(found[0].odds, np.float32) if found else np.zeros(BUCKETS + 1, np.float32)
 

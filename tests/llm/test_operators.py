@@ -57,6 +57,8 @@ def test_digest_index_continues(spark, documents, tmp_path):
         (5, 1, 4, False), (6, 6, 2, True), (9, 1, 4, False)]
     assert {bytes(r.digest) for r in rows if r.doc_id == 5} == {hashlib.sha256(b"ab").digest()}
     again = DigestIndex(spark, path, buckets=4)
+    repeated = again.add(documents((5, "a b"), (2, "ab"), (9, " a b"), (1, "a  b"), (3, "c"), (4, None), (6, "\n"))).collect()
+    assert {r.doc_id for r in repeated if r.kept} == {1, 3, 6}
     later = again.add(documents((20, "a b"), (21, "new"))).collect()
     assert sorted((r.doc_id, r.keep_id, r.kept) for r in later) == [(20, 1, False), (21, 21, True)]
     assert again.rows().count() == 5
