@@ -109,3 +109,62 @@ def test_distances_equal_numpy(spark):
 def test_empty_current_sample_gives_nothing(spark):
     counts = tally(spark, [0, 1] * 20, [])
     assert DR.report(counts).count() == 0 and DR.discrete_tests(counts).count() == 0
+
+
+FEATURES = ["price", "rsi", "sma_5", "volatility_5", "momentum_5"]
+COLUMNS = ", ".join(f"{f} double" for f in FEATURES)
+
+
+@pytest.mark.parametrize("n_reference", [300, 1500])
+def test_history_gives_each_window_its_own_report(spark, n_reference):
+    import random
+
+    draw = random.Random(n_reference)
+
+    def row(shift):  # continuous, few values, two values, a single one, and many ties
+        return draw.gauss(shift, 1), float(draw.randint(0, 8)), float(draw.random() < 0.4 + shift), 3.0, round(draw.gauss(0, 1), 1)
+
+    reference = spark.createDataFrame([row(0) for _ in range(n_reference)], COLUMNS)
+    rows = [(w, *row(w / 10)) for w, n in enumerate([9, 10, 40, 150]) for _ in range(n)] + [(2, None, 1.0, 1.0, 1.0, 1.0)]
+    current = spark.createDataFrame(rows, "w int, " + COLUMNS).cache()
+    found = {(r.w, r.column_name): r for r in DR.history(reference, current, "w").collect()}
+    assert {w for w, _ in found} == {1, 2, 3} and len(found) == 15
+    for w in (1, 3):
+        for alone in DR.report(DR.tally(DR.long_samples(reference, current.filter(F.col("w") == w)))).collect():
+            r = found[w, alone.column_name]
+            assert (r.stattest, r.drifted, r.n_current) == (alone.stattest, alone.drifted, alone.n_current)
+            assert r.drift_score == pytest.approx(alone.drift_score, abs=1e-9)
+
+
+def test_baseline_ranges_do_not_change_distances(spark):
+    import random
+
+    from candlewick.functions import baselines as B
+
+    draw = random.Random(8)
+    reference = [round(draw.gauss(0, 1), 2) for _ in range(500)]
+    current = [(w, round(draw.gauss(w, 1), 1)) for w in range(3) for _ in range(30)]
+    counted = lambda rows, names, *keys: spark.createDataFrame(rows, names).groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    counts = counted([("f", v) for v in reference], "feature string, value double", "feature")
+    samples = counted([("f", *r) for r in current], "feature string, w int, value double", "feature", "w")
+    one, many = ({r.w: r for r in B.compared(B.cumulative(counts, ["feature"], k), samples, ["feature"], ["w"], k).collect()}
+                 for k in (1, 16))
+    for w in range(3):
+        assert one[w].wasserstein == pytest.approx(many[w].wasserstein) and one[w].ks_statistic == many[w].ks_statistic
+
+
+def test_two_values_take_the_two_proportion_test(spark):
+    counts = tally(spark, [0] * 60 + [1] * 40, [0] * 5 + [1] * 15)
+    r, alone = DR.report(counts).first(), DR.discrete_tests(counts).first()
+    assert (r.stattest, r.drift_score, r.drifted) == ("z", alone.score, True)
+    pooled = 65 / 120
+    z = (0.6 - 0.25) / math.sqrt(pooled * (1 - pooled) * (1 / 100 + 1 / 20))
+    assert r.drift_score == pytest.approx(math.erfc(z / math.sqrt(2)))
+
+
+def test_skew_of_equal_and_shifted_samples(spark):
+    same = DR.skew(tally(spark, [1, 2, 3], [3, 1, 2])).first()
+    assert (same.distance, same.outside_share, same.n_reference) == (0.0, 0.0, 3)
+    moved = DR.skew(tally(spark, [1.0, 3.0], [2.0, 3.0, 5.0, 6.0])).first()
+    assert (moved.distance, moved.outside_share, moved.current_mean) == (pytest.approx(2.0), 0.5, 4.0)
+    assert DR.skew(tally(spark, [1.0], [])).collect() == []

@@ -102,3 +102,83 @@ def test_training_layout_follows_the_rows_alone(spark):
     rows = spark.range(5000).selectExpr("pmod(hash(id), 1000) / 7 AS x", "id % 13 AS y", "cast(id % 3 AS int) - 1 AS target")
     one, many = (placed_for_training(rows.repartition(n), ["x", "y"]) for n in (1, 7))
     assert one.rdd.getNumPartitions() == 5 and one.rdd.glom().collect() == many.rdd.glom().collect()
+
+
+def test_boosting_gives_an_absent_class_nothing(planted):
+    train = planted.filter("target != 0").limit(120)
+    model = MD.fit_direction_model(train, "boosted", {"maxIter": 2, "maxDepth": 2})
+    for r in MD.score(planted.limit(40), model, "boosted").collect():
+        assert r.prob_neutral == 0.0 and r.prob_down + r.prob_up == pytest.approx(1.0) and r.prediction in (-1, 1)
+
+
+def test_cut_times_hold_their_ranks(spark):
+    import datetime as dt
+
+    from candlewick.functions.series import times_at
+    from series_data import T0
+
+    rnd = random.Random(4)
+    times = sorted(T0 + dt.timedelta(hours=rnd.randint(0, 90)) for _ in range(200))
+    rows = spark.createDataFrame([(t,) for t in times] + [(None,)], "t timestamp")
+    ranks = [1, 40, 160, 200]
+    assert times_at(rows, "t", ranks) == [times[r - 1] for r in ranks]
+
+
+@pytest.fixture
+def small_forests(monkeypatch):
+    monkeypatch.setitem(MD.FOREST, "numTrees", 3)
+    monkeypatch.setitem(MD.FOREST, "maxDepth", 4)
+
+
+def test_live_model_is_tested_on_later_ticks_only(spark, data_root, small_forests, tmp_path):
+    from candlewick.plans import models
+
+    r = models.live_model_train(spark, f"{data_root}/sf0.001", str(tmp_path / "m")).first()
+    n = r.n_train_samples + r.n_test_samples
+    assert r.n_features == 21 and r.n_train_samples >= 0.8 * n and 0 <= r.accuracy <= 1 and r.majority_share >= 1 / 3
+    _, meta = MD.load_bundle(spark, str(tmp_path / "m"))
+    assert meta["profile"] == "live" and meta["features"] == MODEL_INPUTS
+
+
+def test_folds_follow_each_other(spark, data_root, small_forests, tmp_path):
+    from candlewick.plans import models
+
+    rows = models.walk_forward_validation(spark, f"{data_root}/sf0.01", str(tmp_path / "f"), folds=2).collect()
+    assert [r.fold for r in rows] == [1, 2] and rows[0].test_end == rows[1].cutoff_time < rows[1].test_end
+    assert rows[0].n_train_samples + rows[0].n_test_samples == rows[1].n_train_samples
+    assert MD.load_bundle(spark, str(tmp_path / "f/fold=2"))[1]["metrics"]["accuracy"] == rows[1].accuracy
+
+
+def test_forecast_takes_the_inputs_of_each_saved_model(spark, data_root, planted, tmp_path):
+    from candlewick.plans import inputs, models
+
+    few = ["price_change_1h", "rsi"]
+    for profile, names in (("hourly", MODEL_INPUTS), ("sparse", few)):
+        model = MD.fit_direction_model(planted, params={"numTrees": 3, "maxDepth": 3}, inputs=names)
+        MD.save_bundle(spark, model, f"{tmp_path}/{profile}", {"kind": "forest", "features": names})
+    folder = f"{data_root}/sf0.01"
+    rows = models.next_move_forecast(spark, folder, str(tmp_path)).collect()
+    for profile, candles in (("hourly", inputs.merged_candles(spark, folder)), ("sparse", inputs.sparse_candles(spark, folder))):
+        last = {r.crypto_id: r.t for r in candles.groupBy("crypto_id").agg(F.max("candle_time").alias("t")).collect()}
+        own = [r for r in rows if r.profile == profile]
+        assert {r.crypto_id: r.candle_time for r in own} == last and len(own) == len(last)
+    for r in rows:
+        probs = [r.prob_down, r.prob_neutral, r.prob_up]
+        assert (r.prediction is None) == (r.label is None) == (probs[0] is None)
+        assert r.prediction is None or sum(probs) == pytest.approx(1.0) and r.confidence == max(probs)
+
+
+def test_backtest_earns_the_moves_it_followed(spark):
+    import datetime as dt
+
+    from candlewick.operators.evaluation import daily_returns
+    from series_data import T0
+
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    rows = [("a", at(0), 100.0, 1.0, "champion"), ("a", at(1), 110.0, -1.0, "champion"), ("a", at(2), None, 1.0, "champion"),
+            ("a", at(25), 121.0, 0.0, "champion"), ("a", at(26), 0.0, 1.0, "champion"), ("a", at(27), 5.0, 1.0, "champion"),
+            ("b", at(1), 10.0, 1.0, "challenger"), ("b", at(3), 5.0, 1.0, None)]
+    found = daily_returns(spark.createDataFrame(
+        rows, "crypto_id string, point_time timestamp, price double, prediction double, model_variant string"), block_rows=2)
+    assert {(r.model_variant, r.day.day): tuple(round(x, 9) for x in r[2:]) for r in found.collect()} == {
+        ("champion", 1): (2, 0.0, 0.0, 0.0), ("champion", 2): (1, 0.0, 0.0, 0.0), ("challenger", 1): (1, -0.5, -0.5, 0.5)}
