@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.session import run_folder
 
 
+#: For each `settled` that is under way, the folders of the tables that were stored in it.
+_passing: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back, so that no later job repeats its work."""
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
+    if _passing:
+        _passing[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Like `stored` for what ``make`` returns; the tables that were stored on the way to it are removed."""
+    passing: list[str] = []
+    _passing.append(passing)
+    try:
+        result = make()
+    finally:
+        _passing.pop()
+    result = stored(result, name)
+    context = result.sparkSession.sparkContext
+    for folder in passing:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def shielded(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
     """``docs`` with all columns but the ``used`` ones renamed, so that an operator can't replace them.
 
