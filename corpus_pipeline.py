@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import decontamination, language_id, near_duplicates, source_mix, token_store
-from candlewick.llm.jobs import shielded, stored
+from candlewick.llm.jobs import settled, shielded, stored
 from candlewick.sources.tables import read_table
 
 
@@ -30,7 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep one document of each group of near duplicates, and every document without words."""
     own, back = shielded(docs, "doc_id", "text")
     own = stored(own.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    gone = near_duplicates.near_duplicates(own, row="_row").filter("NOT kept").select("_row")
+    # Stored, its size is known: only if it is small is it sent to the texts instead of both being shuffled.
+    gone = settled(lambda: near_duplicates.near_duplicates(own, row="_row").filter("NOT kept").select("_row"), "repeated")
     return own.join(gone, "_row", "left_anti").select(*back)
 
 
