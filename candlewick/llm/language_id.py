@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.jobs import about
-from candlewick.llm.texts import LOWER, Texts, blocks
+from candlewick.llm.texts import LOWER, SMALL_BLOCK, Texts, blocks
 from candlewick.session import ship_package
 
 ORDERS = (1, 2, 3)
@@ -129,7 +129,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("language string, score double")
     def predict(text: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.predict(t) for _, t in blocks(text)] or [shared.value.predict(text)])
+        return pa.concat_arrays([shared.value.predict(t) for _, t in blocks(text, SMALL_BLOCK)] or [shared.value.predict(text)])
 
     found = docs.withColumn("_found", predict("text"))
     return found.withColumn("language", F.col("_found.language")).withColumn(

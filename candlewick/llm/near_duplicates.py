@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.components import components
 from candlewick.llm.jobs import stored
-from candlewick.llm.texts import SPACED, Texts, blocks, mix
+from candlewick.llm.texts import SMALL_BLOCK, SPACED, Texts, blocks, mix
 from candlewick.session import ship_package
 
 #: Hashes in a signature, and the most that make up a band.
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, row: str
 
     @F.arrow_udf("n long, node long, bands array<long>, shingles binary")
     def sketch(text: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_sketch(shard, size, bands, rows_each) for _, shard in blocks(text)]
+        return pa.concat_arrays([_sketch(shard, size, bands, rows_each) for _, shard in blocks(text, SMALL_BLOCK)]
                                 or [_sketch(text, size, bands, rows_each)])
 
     number = F.col(row) if row else F.monotonically_increasing_id()

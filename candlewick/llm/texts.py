@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 #: Text bytes handled at once. The arrays built for them take about 60 times as much memory.
 BLOCK_BYTES = 1 << 19
 
+#: The same where nothing is gained from words that a block repeats: it keeps a worker some 50 MB smaller.
+SMALL_BLOCK = 1 << 17
+
 #: Bytes of words that are split at white space: all but space and \t \n \v \f \r.
 SPACED = np.ones(256, bool)
 SPACED[[9, 10, 11, 12, 13, 32]] = False
