@@ -25,7 +25,7 @@ class Phrases:
         words = Texts.of(pa.array([text for _, text in items], pa.string())).words(ALNUM)
         hashes = words.hashes(lower=True)
         self.vocabulary = np.unique(hashes)
-        symbols = np.searchsorted(self.vocabulary, hashes) + 1
+        symbols = np.searchsorted(self.vocabulary, hashes).astype(np.int32)
         by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
             if b > a:
@@ -40,10 +40,9 @@ class Phrases:
             owner = np.repeat([i for i, _ in found], [len(w) for _, w in found])
             pairs = np.unique(np.stack([which.ravel(), owner]), axis=1)
             self.groups.append((windows, np.searchsorted(pairs[0], np.arange(len(windows) + 1)), pairs[1]))
-        self.shortest = min(by_length, default=0)
 
     def find(self, array: pa.Array, prior: pa.Array) -> pa.StructArray:
-        """Search one shard of texts. ``prior`` has the runs of words that earlier passes have hit."""
+        """Index all words of one shard of texts and search it. ``prior`` has the runs of words that earlier passes have hit."""
         texts = Texts.of(array)
         words = texts.words(ALNUM)
         edge = np.zeros(len(words) + 1, np.int64)  # +1 where a hit begins, -1 behind its end
@@ -52,32 +51,26 @@ class Phrases:
         np.add.at(edge, held[::2], 1)
         np.add.at(edge, held[1::2], -1)
         hits = [np.empty((2, 0), np.int64)]
-        if self.shortest and len(words):
-            hashes = words.hashes(lower=True)
-            at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-            known = np.zeros(len(words) + 2, bool)
-            known[1:-1] = self.vocabulary[at] == hashes
-            # A match lies within a run of words that the benchmark has; shorter runs than any window can't hold one.
-            cut = np.zeros(len(words) + 1, bool)
-            cut[words.first] = True
-            begins = np.flatnonzero(known[1:] & (~known[:-1] | cut))
-            ends = np.flatnonzero(known[:-1] & (~known[1:] | cut))
-            long = ends - begins >= self.shortest
-            begins, sizes = begins[long], (ends - begins)[long]
-            if len(begins):
-                starts = np.cumsum(sizes) - sizes
-                place = np.arange(sizes.sum()) + np.repeat(begins - starts, sizes)
-                index = PhraseIndex(at[place] + 1, starts, len(self.vocabulary) + 1)
-                for windows, first, owner in self.groups:
-                    which, position = index.search(windows)
-                    where = place[position]
-                    np.add.at(edge, where, 1)
-                    np.add.at(edge, where + windows.shape[1], -1)
-                    text = np.searchsorted(words.first, where, "right") - 1
-                    pairs = np.unique(np.stack([text, which]), axis=1)
-                    many = first[pairs[1] + 1] - first[pairs[1]]
-                    item = np.arange(many.sum()) + np.repeat(first[pairs[1]] - np.cumsum(many) + many, many)
-                    hits.append(np.stack([np.repeat(pairs[0], many), owner[item]]))
+        if self.groups and len(words):
+            own, symbols = np.unique(words.hashes(lower=True), return_inverse=True)
+            begins = np.unique(words.first[:-1])
+            index = PhraseIndex(symbols + 1, begins[begins < len(words)], len(own) + 1)
+            # What the shard calls each benchmark word; 0 is one that it doesn't have.
+            at = np.minimum(np.searchsorted(own, self.vocabulary), len(own) - 1)
+            known = np.where(own[at] == self.vocabulary, at + 1, 0)
+            for windows, first, owner in self.groups:
+                some = np.arange(len(windows))
+                for column in windows.T:
+                    some = some[known[column[some]] > 0]
+                which, where = index.search(known[windows[some]])
+                which = some[which]
+                np.add.at(edge, where, 1)
+                np.add.at(edge, where + windows.shape[1], -1)
+                text = np.searchsorted(words.first, where, "right") - 1
+                pairs = np.unique(np.stack([text, which]), axis=1)
+                many = first[pairs[1] + 1] - first[pairs[1]]
+                item = np.arange(many.sum()) + np.repeat(first[pairs[1]] - np.cumsum(many) + many, many)
+                hits.append(np.stack([np.repeat(pairs[0], many), owner[item]]))
         hit = np.concatenate([[False], np.cumsum(edge[:-1]) > 0, [False]])
         joint = np.zeros(len(words) + 1, bool)
         joint[words.first] = True

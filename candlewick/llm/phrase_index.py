@@ -9,19 +9,30 @@ SAMPLE = 8
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order, by doubling the compared length; ``text`` ranks >= 0."""
-    n, width = len(text), 1
-    rank = text.astype(np.int64)
-    while True:
-        after = np.zeros(n, np.int64)
-        after[:max(0, n - width)] = rank[width:] + 1
-        key = rank * (int(rank.max(initial=0)) + n + 2) + after
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        if n < 2 or rank[order[-1]] == n - 1:
-            return order
+    """Start positions of all suffixes in sorted order; ``text`` has numbers >= 0.
+
+    First as many words are compared as fit into 63 bits. Then that length is
+    doubled, again and again, for those suffixes that are still equal to others.
+    """
+    n, bits = len(text), int(text.max(initial=0) + 1).bit_length()
+    width = 63 // bits
+    key = np.zeros(n, np.int64)
+    for ahead in range(min(width, n)):
+        key[:n - ahead] |= (text[ahead:].astype(np.int64) + 1) << (bits * (width - 1 - ahead))
+    order = np.argsort(key)
+    key, rank, slot = key[order], np.empty(n, np.int64), np.arange(n)
+    while len(slot):
+        new = np.ones(len(slot) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        rank[order[slot]] = slot[new[:-1]][np.cumsum(new[:-1]) - 1]
+        slot = slot[~(new[:-1] & new[1:])]
+        at = order[slot]
+        behind = np.where(at + width < n, rank[np.minimum(at + width, n - 1)] + 1, 0)
+        key = rank[at] * (n + 1) + behind
+        turn = np.argsort(key)
+        order[slot], key = at[turn], key[turn]
         width *= 2
+    return order
 
 
 class Ranks:
