@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from candlewick.llm.texts import SPACED, Texts, Words, blocks
 from candlewick.session import run_folder, ship_package
 
-#: Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 1_500_000
+#: Words whose ids an encoder remembers, at some 40 bytes each; beyond that it starts anew.
+REMEMBERED = 500_000
 
 _LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _STOP[list(b".,:;!?")] = True
-_encoders: dict[int, Encoder] = {}
 
 
 class Encoder:
@@ -49,7 +48,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys, self.slots = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.at, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -88,18 +87,19 @@ class Encoder:
         cuts[1:] = _STOP[texts.data[1:]] & _LETTER[texts.data[:-1]]
         words = Words(texts, SPACED, cuts)
         keys, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.slots) + len(keys) > REMEMBERED:
+        if len(self.keys) + len(keys) > REMEMBERED:
             self.forget()
-        slots = np.fromiter(map(self.slots.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
-        new = np.flatnonzero(slots < 0)
+        place = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[place] != keys) if len(self.keys) else np.arange(len(keys))
         if len(new):
             data = texts.data.tobytes()
             found = self._new_words([data[a:b].decode() for a, b in zip(
                 words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)])
-            slots[new] = np.arange(len(new)) + len(self.at) - 1
-            self.slots.update(zip(keys[new].tolist(), slots[new].tolist(), strict=True))
+            self.keys = np.insert(self.keys, place[new], keys[new])
+            self.slots = np.insert(self.slots, place[new], np.arange(len(new)) + len(self.at) - 1)
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(e) for e in found])])
             self.ids = np.concatenate([self.ids, np.fromiter((i for e in found for i in e), np.int32)])
+        slots = self.slots[np.searchsorted(self.keys, keys)]
         slots = slots[which]
         sizes = self.at[slots + 1] - self.at[slots]
         total = np.concatenate([[0], np.cumsum(sizes)])
@@ -107,14 +107,6 @@ class Encoder:
         return ids, np.diff(total[words.first])
 
 
-def _encoder(spec: str) -> Encoder:
-    """This worker's encoder, kept for its later tasks."""
-    key = zlib.crc32(spec.encode())
-    if key not in _encoders:
-        _encoders[key] = Encoder(spec)
-    return _encoders[key]
-
-
 def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int,
                  path: str | None = None) -> str:
     """Write the token ids of every whole text of ``docs`` as ORC, in ascending ``doc_id`` order, null first.
@@ -131,7 +123,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_
         spec = spark.sparkContext.broadcast(file.read())  # one vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _encoder(spec.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = Encoder(spec.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start, texts in blocks(batch["text"]):
                 ids = encoder(texts, end_id)
