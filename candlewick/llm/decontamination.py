@@ -127,7 +127,7 @@ def _finder(phrases: Broadcast) -> Callable[..., Column]:
             [found.field("n_words"), found.field("runs"), pa.array(items, pa.list_(pa.string())),
              pa.array(rest, pa.string())], ["n_words", "runs", "items", "rest"])
 
-    return find
+    return find.asNondeterministic()  # else a filter on the hits would search all texts once more
 
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
