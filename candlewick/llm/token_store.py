@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from candlewick.llm.texts import SPACED, Texts, Words, blocks
 from candlewick.session import run_folder, ship_package
 
-#: Words whose ids an encoder remembers, at some 40 bytes each; beyond that it starts anew.
-REMEMBERED = 500_000
+#: Words whose ids a Python worker remembers, at some 40 bytes each; beyond that it starts anew.
+REMEMBERED = 1_500_000
 
 _LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _STOP[list(b".,:;!?")] = True
+_encoders: dict[int, Encoder] = {}
 
 
 class Encoder:
@@ -107,6 +108,14 @@ class Encoder:
         return ids, np.diff(total[words.first])
 
 
+def _encoder(spec: str) -> Encoder:
+    """This worker's encoder, kept for its later tasks."""
+    key = zlib.crc32(spec.encode())
+    if key not in _encoders:
+        _encoders[key] = Encoder(spec)
+    return _encoders[key]
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int,
                  path: str | None = None) -> str:
     """Write the token ids of every whole text of ``docs`` as ORC, in ascending ``doc_id`` order, null first.
@@ -123,7 +132,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_
         spec = spark.sparkContext.broadcast(file.read())  # one vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(spec.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(spec.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start, texts in blocks(batch["text"]):
                 ids = encoder(texts, end_id)
