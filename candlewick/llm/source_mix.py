@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.jobs import shielded
+from candlewick.llm.jobs import shielded, stored
 
 #: White space that parts words.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,29 +48,33 @@ def with_copies(docs: DataFrame, weight: Callable[[int], float] = lambda place:
     A source's order is cut into blocks by size and hash, at most some 100,000 of
     them, so that no task sorts a whole source. Columns of the added names are replaced.
     """
-    docs = (docs.withColumn("size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
+    docs = (docs.drop("source_size", "target", "copies")
+            .withColumn("size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
+            .withColumn("_source", F.coalesce("source", F.lit("")))
+            .withColumn("_unnamed", F.col("source").isNull())
             .withColumn("_draw", F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed)))
             .withColumn("_bin", F.floor(F.log2(F.col("size") + 1) * 16))
             .withColumn("_part", F.pmod("_draw", F.lit(256))))
-    block = ["source", "_bin", "_part"]
-    counts = docs.groupBy(*block).agg(F.count("*").alias("_n"), F.sum("size").alias("_size"))
-    sizes = {r[0]: r[1] for r in counts.groupBy("source").agg(F.sum("_size")).collect()}  # one row for each source
+    source, block = ["_source", "_unnamed"], ["_source", "_unnamed", "_bin", "_part"]
+    counts = stored(docs.groupBy(*block).agg(F.count("*").alias("_n"), F.sum("size").alias("_size")), "mix-blocks")
+    totals = counts.groupBy(*source).agg(F.sum("_size")).collect()  # one row for each source
+    sizes = {None if unnamed else name: size for name, unnamed, size in totals}
     goal = targets(sizes, weight, most)
     plan = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], goal[s]) for s in sizes], "source string, source_size long, target double")
-    before = Window.partitionBy("source").orderBy("_bin", "_part")
-    counts = (counts.withColumn("_before", F.sum("_n").over(before) - F.col("_n"))
-              .join(F.broadcast(plan.withColumnRenamed("source", "_source")), F.expr("source <=> _source"))
-              .select(*(F.col(c).alias(f"_{c}") for c in block), "_before", "source_size", "target"))
+        [(s or "", s is None, sizes[s], goal[s]) for s in sizes],
+        "_source string, _unnamed boolean, source_size long, target double")
+    before = Window.partitionBy(*source).orderBy("_bin", "_part")
+    counts = (counts.withColumn("_before", F.sum("_n").over(before) - F.col("_n")).join(plan, source)
+              .select(*block, "_before", "source_size", "target"))
+    # Places and the join go by the same columns, none of them null, so that the texts are shuffled and sorted once.
     within = Window.partitionBy(*block).orderBy("size", "_draw", F.xxhash64("text"))
     ranked = docs.withColumn("_place", F.row_number().over(within))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in block]
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     step = lambda place: F.floor(place * rate + offset)
     place = F.col("_before") + F.col("_place")
-    return (ranked.join(counts, same).withColumn("copies", (step(place) - step(place - 1)).cast("long"))
-            .drop("_draw", "_bin", "_part", "_place", "_before", *(f"_{c}" for c in block)))
+    return (ranked.join(counts, block).withColumn("copies", (step(place) - step(place - 1)).cast("long"))
+            .drop(*block, "_draw", "_place", "_before"))
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
