@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 #: Bytes of rows handed to a Python function at once, where the session names no other bound: 10,000 long texts
 #: and what is made of them would fill a worker.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 _SHIPPED: set[str] = set()
 
