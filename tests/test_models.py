@@ -182,3 +182,17 @@ def test_backtest_earns_the_moves_it_followed(spark):
         rows, "crypto_id string, point_time timestamp, price double, prediction double, model_variant string"), block_rows=2)
     assert {(r.model_variant, r.day.day): tuple(round(x, 9) for x in r[2:]) for r in found.collect()} == {
         ("champion", 1): (2, 0.0, 0.0, 0.0), ("champion", 2): (1, 0.0, 0.0, 0.0), ("challenger", 1): (1, -0.5, -0.5, 0.5)}
+
+
+def test_branches_split_across_tasks_grow_the_same_forest(spark, planted):
+    from candlewick.operators.forest import fit_forest
+
+    rows = planted.repartition(3, "candle_time").sortWithinPartitions("candle_time")
+    weights = {-1: 1.0, 0: 0.5, 1: 2.0}
+    one, many = (fit_forest(rows, MODEL_INPUTS, weights, 6, 7, 5, 42, branch_rows=n) for n in (1000, 40))
+    for a, b in zip(one.trees, many.trees, strict=True):
+        leaf = a["cut"] == 255
+        assert (a["node"] == b["node"]).all() and (a["cut"] == b["cut"]).all() and (a["input"] == b["input"]).all()
+        assert (a["share"][leaf] == b["share"][leaf]).all() and a["node"].max() < 2 ** 8
+    assert one.importances == pytest.approx(many.importances) and sum(one.importances) == pytest.approx(1)
+    assert max(zip(one.importances, MODEL_INPUTS))[1] == MODEL_INPUTS[10]
