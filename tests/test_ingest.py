@@ -94,3 +94,18 @@ def test_candle_upsert_is_idempotent(spark, tmp_path):
     first = sorted(map(tuple, C.upsert_candles(spark, landed, table).collect()))
     again = sorted(map(tuple, C.upsert_candles(spark, landed, table).collect()))
     assert first == again and len(first) == 2 and [r[6] for r in first] == [1.6, 1.7]
+
+
+def test_candle_table_has_few_files_for_each_asset(spark, tmp_path):
+    hours = spark.range(40 * 24).selectExpr(
+        "concat('asset', id % 40) AS crypto_id", "timestamp_seconds(3600 * id) AS candle_time", "'A' AS symbol",
+        *(f"1.0D AS {c}" for c in ("open", "high", "low", "close", "volume", "quote_volume")),
+        "timestamp_seconds(0) AS fetched_at")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # as many tasks write as would with many rows
+    try:
+        table = C.upsert_candles(spark, hours, str(tmp_path / "candles"))
+    finally:
+        spark.conf.set(merging, before)
+    assert table.count() == 40 * 24 and len(table.inputFiles()) <= 40 + 8
