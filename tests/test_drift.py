@@ -168,3 +168,15 @@ def test_skew_of_equal_and_shifted_samples(spark):
     moved = DR.skew(tally(spark, [1.0, 3.0], [2.0, 3.0, 5.0, 6.0])).first()
     assert (moved.distance, moved.outside_share, moved.current_mean) == (pytest.approx(2.0), 0.5, 4.0)
     assert DR.skew(tally(spark, [1.0], [])).collect() == []
+
+
+def test_many_ranges_hold_equally_many_values_in_order(spark):
+    from candlewick.functions import distributions as D
+
+    rows = spark.range(5000).select(F.lit("a").alias("g"), (F.col("id") * 37 % 5000).cast("double").alias("value"))
+    cut = D.in_ranges(rows, ["g"], "value", 50)
+    # A value must not be compared with every bound: that work would grow with the square of the rows.
+    assert "filter(_bounds" not in cut._jdf.queryExecution().analyzed().toString()
+    found = cut.groupBy("_range").agg(F.min("value"), F.max("value"), F.count("*")).orderBy("_range").collect()
+    assert [r[0] for r in found] == list(range(50)) and {r[3] for r in found} <= {99, 100, 101}
+    assert all(a[2] < b[1] for a, b in zip(found, found[1:]))
