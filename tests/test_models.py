@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import experiments as X
 from candlewick.operators import modeling as MD
 from candlewick.schemas import MODEL_INPUTS
+from candlewick.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +139,8 @@ def test_live_model_is_tested_on_later_ticks_only(spark, data_root, small_forest
     assert r.n_features == 21 and r.n_train_samples >= 0.8 * n and 0 <= r.accuracy <= 1 and r.majority_share >= 1 / 3
     _, meta = MD.load_bundle(spark, str(tmp_path / "m"))
     assert meta["profile"] == "live" and meta["features"] == MODEL_INPUTS
+    # Indicators are stored for every tick and filtered afterwards, so that none is computed twice.
+    assert spark.read.parquet(f"{checkpoint_root(spark)}/live_training_rows/*").count() > n
 
 
 def test_folds_follow_each_other(spark, data_root, small_forests, tmp_path):
