@@ -199,3 +199,15 @@ def test_branches_split_across_tasks_grow_the_same_forest(spark, planted):
         assert (a["share"][leaf] == b["share"][leaf]).all() and a["node"].max() < 2 ** 8
     assert one.importances == pytest.approx(many.importances) and sum(one.importances) == pytest.approx(1)
     assert max(zip(one.importances, MODEL_INPUTS))[1] == MODEL_INPUTS[10]
+
+
+def test_training_rows_are_stored_before_they_are_filtered(spark):
+    import datetime as dt
+
+    from candlewick.plans.models import training_rows
+    from series_data import T0
+
+    rows = [("a", T0 + dt.timedelta(hours=i), None if i < 3 else 1.0, i % 3 - 1) for i in range(10)]
+    features = spark.createDataFrame(rows, "crypto_id string, candle_time timestamp, x double, target int")
+    kept = training_rows(features, ["x"])
+    assert kept.count() == 7 and spark.read.parquet(*kept.inputFiles()).count() == 10
