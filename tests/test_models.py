@@ -211,3 +211,19 @@ def test_training_rows_are_stored_before_they_are_filtered(spark):
     features = spark.createDataFrame(rows, "crypto_id string, candle_time timestamp, x double, target int")
     kept = training_rows(features, ["x"])
     assert kept.count() == 7 and spark.read.parquet(*kept.inputFiles()).count() == 10
+
+
+def test_drawn_rows_are_counted_where_they_lie():
+    import numpy as np
+
+    from candlewick.operators.forest import tally
+
+    draw = np.random.default_rng(5)
+    rows, n = draw.integers(0, 32, (60, 4)).astype(np.uint8), 40
+    at, drawn, classes, slot = draw.permutation(60)[:n], draw.integers(1, 4, n), draw.integers(0, 3, n), draw.integers(0, 2, n)
+    inputs = np.array([[0, 2], [3, 1]])
+    expected = np.zeros((3, 2, 2, 32))
+    for row, times, c, s in zip(rows[at], drawn, classes, slot):
+        for place, used in enumerate(inputs[s]):
+            expected[c, s, place, row[used]] += times
+    assert (tally(rows.ravel(), at * 4, classes, drawn, slot, inputs) == expected).all()
