@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,51 +12,85 @@ from pyspark.sql import functions as F
 
 from candlewick.session import ship_package
 
-#: Series side by side in a block. A task holds two blocks of one year: 2 x 8,784 hours x 256 numbers, 36 MB.
-BLOCK_SERIES = 256
-
-_SUMS = ["n", "x", "y", "xx", "yy", "xy"]
-_ENDS = ["x_low", "x_high", "y_low", "y_high"]
-_PARTS = "a string, b string, " + ", ".join(f"{c} double" for c in _SUMS + _ENDS)
-
-
-def _matrix(rows: pa.Table, times: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Names of the series and their values by time, NaN where there is none."""
-    names = rows["series"].combine_chunks().dictionary_encode()
-    out = np.full((len(times), len(names.dictionary)), np.nan)
-    out[np.searchsorted(times, rows["at"].to_numpy()), names.indices.to_numpy()] = rows["value"].to_numpy()
-    return names.dictionary.to_pylist(), out
-
-
-def _moments(rows: pa.Table) -> pa.Table:
-    """Sums over the common times of every pair with one series in each of two blocks (or both in one)."""
-    times = np.unique(rows["at"].to_numpy())
-    first = rows.filter(pa.compute.equal(rows["block"], rows["left"]))
-    left, x = _matrix(first, times)
-    same = rows["left"][0].as_py() == rows["right"][0].as_py()
-    right, y = (left, x) if same else _matrix(rows.filter(pa.compute.equal(rows["block"], rows["right"])), times)
-    if not left or not right:
-        return pa.Table.from_batches([], pa.schema([("a", pa.string()), ("b", pa.string())]
-                                                   + [(c, pa.float64()) for c in _SUMS + _ENDS]))
-    has_x, has_y = (~np.isnan(m) for m in (x, y))
+#: Series side by side in a block. A task holds two blocks of one month (2 x 744 hours x 512 numbers, 6 MB)
+#: and ten sums and bounds of each pair (21 MB).
+BLOCK_SERIES = 512
+
+
+def _packed(rows: pa.Table) -> pa.Table:
+    """One row for a month of a block: its series' names, then each value's series, time and value as bytes."""
+    series = rows["series"].combine_chunks().dictionary_encode()
+    at, value = rows["at"].to_numpy(), rows["value"].to_numpy()
+    order = np.argsort(at, kind="stable")
+    return pa.table({"block": rows["block"][:1], "month": rows["month"][:1], "names": pa.array([series.dictionary.to_pylist()]),
+                     "series": [series.indices.to_numpy().astype(np.int32)[order].tobytes()],
+                     "at": [at[order].tobytes()], "value": [value[order].tobytes()]})
+
+
+def _lows(x: np.ndarray, has_y: np.ndarray) -> np.ndarray:
+    """Each left series' smallest value over the times at which each right one has a value."""
+    patterns, of = np.unique(np.packbits(has_y, axis=0), axis=1, return_inverse=True)
+    low = np.empty((patterns.shape[1], x.shape[1]))
+    for i, times in enumerate(np.unpackbits(patterns, axis=0, count=len(x)).T.astype(bool)):
+        low[i] = x[times].min(axis=0, initial=np.inf)
+    return low[of.ravel()].T
+
+
+def _moments(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums (n, x, y, xx, yy, xy) and least values (x, -x, y, -y) over the common times of every pair; NaN is no value."""
+    has_x, has_y = ~np.isnan(x), ~np.isnan(y)
     x0, y0, mx, my = np.nan_to_num(x), np.nan_to_num(y), has_x.astype(float), has_y.astype(float)
     sums = [mx.T @ my, x0.T @ my, mx.T @ y0, (x0 * x0).T @ my, mx.T @ (y0 * y0), x0.T @ y0]
+    lows = [_lows(np.where(has_x, s * x, np.inf), has_y) for s in (1, -1)]
+    lows += [_lows(np.where(has_y, s * y, np.inf), has_x).T for s in (1, -1)]
+    return np.stack(sums), np.stack(lows)
+
+
+def _matrix(month: dict, times: np.ndarray, places: dict[str, int], width: int) -> np.ndarray:
+    """A block's values by time and place of the series, NaN where there is none."""
+    out = np.full((len(times), width), np.nan)
+    place = np.array([places[n] for n in month["names"]])
+    out[np.searchsorted(times, np.frombuffer(month["at"], np.int64)), place[np.frombuffer(month["series"], np.int32)]] = \
+        np.frombuffer(month["value"])
+    return out
+
+
+def _correlated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Correlations of every pair with one series in each of two blocks (or both in one), summed month by month."""
+    places, waiting = ({}, {}), {}
+    sums, lows = np.zeros((6, 0, 0)), np.zeros((4, 0, 0))
+    same = False
+    for month in (r for b in batches for r in b.to_pylist()):
+        same = month["left"] == month["right"]
+        other = month if same else waiting.pop(month["month"], None)
+        if other is None:
+            waiting[month["month"]] = month
+            continue
+        sides = (month, other) if month["block"] == month["left"] else (other, month)
+        for own, side in zip(places, sides):
+            for name in side["names"]:
+                own.setdefault(name, len(own))
+        more = [(0, 0), *((0, len(own) - n) for own, n in zip(places, sums.shape[1:]))]
+        sums, lows = np.pad(sums, more), np.pad(lows, more, constant_values=np.inf)
+        times = np.unique(np.concatenate([np.frombuffer(side["at"], np.int64) for side in sides]))
+        found = _moments(*(_matrix(side, times, own, len(own)) for own, side in zip(places, sides)))
+        sums += found[0]
+        np.minimum(lows, found[1], out=lows)
+
+    names = sorted({*places[0], *places[1]})  # by code points
+    rank = {name: i for i, name in enumerate(names)}
+    left, right = (np.array([rank[n] for n in own], np.int64) for own in places)
+    i, j = np.nonzero((sums[0] >= 2) & ((left[:, None] < right) if same else True))
+    n, x, y, xx, yy, xy = sums[:, i, j]
+    x_low, x_high, y_low, y_high = lows[:, i, j] * np.array([1, -1, 1, -1])[:, None]
+    spread_x, spread_y = xx - x * x / n, yy - y * y / n
     # Smallest and largest values tell exactly whether a series changes over the common times.
-    ends = [np.empty(sums[0].shape) for _ in _ENDS]
-    for j in range(len(right)):
-        ends[0][:, j] = np.where(has_y[:, j:j + 1] & has_x, x, np.inf).min(axis=0)
-        ends[1][:, j] = np.where(has_y[:, j:j + 1] & has_x, x, -np.inf).max(axis=0)
-    for i in range(len(left)):
-        ends[2][i] = np.where(has_x[:, i:i + 1] & has_y, y, np.inf).min(axis=0)
-        ends[3][i] = np.where(has_x[:, i:i + 1] & has_y, y, -np.inf).max(axis=0)
-    i, j = np.nonzero((sums[0] > 0) & (np.array(left, object)[:, None] < np.array(right, object) if same else True))
-    a, b = np.array(left, object)[i], np.array(right, object)[j]
-    columns = [m[i, j] for m in sums + ends]
-    swap = a > b  # the name that comes first is a, whichever block it is from
-    a, b = np.where(swap, b, a), np.where(swap, a, b)
-    for p, q in ((1, 2), (3, 4), (6, 8), (7, 9)):
-        columns[p], columns[q] = np.where(swap, columns[q], columns[p]), np.where(swap, columns[p], columns[q])
-    return pa.table([pa.array(a, pa.string()), pa.array(b, pa.string()), *map(pa.array, columns)], ["a", "b", *_SUMS, *_ENDS])
+    changes = (x_low < x_high) & (y_low < y_high) & (spread_x > 0) & (spread_y > 0)
+    r = np.clip((xy - x * y / n) / np.sqrt(np.where(changes, spread_x, 1)) / np.sqrt(np.where(changes, spread_y, 1)), -1, 1)
+    names = pa.array(names, pa.string())
+    yield pa.RecordBatch.from_arrays(
+        [names.take(pa.array(np.minimum(left[i], right[j]))), names.take(pa.array(np.maximum(left[i], right[j]))),
+         pa.array(n.astype(np.int64)), pa.array(r, mask=~changes)], ["a", "b", "n", "correlation"])
 
 
 def correlations(rows: DataFrame, series: str, at: str, value: str) -> DataFrame:
@@ -65,7 +100,8 @@ def correlations(rows: DataFrame, series: str, at: str, value: str) -> DataFrame
     ``a`` before ``b`` by code points, ``n`` and ``correlation``, which is NULL where
     either series has a single value there. NULL values count as missing.
 
-    Each row goes to one task per pair of blocks and year, where matrix products replace a join of rows with rows.
+    Each block of series is packed by month and goes to one task per pair of blocks, where matrix
+    products replace a join of rows with rows. That task finishes its pairs, so they are not shuffled.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -73,19 +109,15 @@ def correlations(rows: DataFrame, series: str, at: str, value: str) -> DataFrame
     # Values around zero keep the sums of squares exact; a shift doesn't change a correlation.
     means = rows.groupBy("series").agg(F.avg("value").alias("mean"))
     blocks = max(1, math.ceil(means.count() / BLOCK_SERIES))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    placed = (rows.join(means, "series")
-              .select("series", F.year("time").alias("year"), F.unix_micros("time").alias("at"),
+    months = (rows.join(means, "series")
+              .select("series", F.trunc("time", "month").alias("month"), F.unix_micros("time").alias("at"),
                       (F.col("value") - F.col("mean")).alias("value"),
-                      F.pmod(F.xxhash64("series"), F.lit(blocks)).cast("int").alias("block"), other.alias("other"))
-              .select("series", "year", "at", "value", "block", F.least("block", "other").alias("left"),
-                      F.greatest("block", "other").alias("right")))
-    parts = placed.groupBy("year", "left", "right").applyInArrow(_moments, _PARTS)
-    total = parts.groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in _SUMS),
-                                        *((F.min if "low" in c else F.max)(c).alias(c) for c in _ENDS))
-    n = F.col("n")
-    spread_x, spread_y = (F.col(f"{c}{c}") - F.col(c) * F.col(c) / n for c in "xy")
-    r = (F.col("xy") - F.col("x") * F.col("y") / n) / F.sqrt(spread_x * spread_y)
-    changes = (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high")) & (spread_x > 0) & (spread_y > 0)
-    return total.filter(n >= 2).select("a", "b", n.cast("long").alias("n"), F.when(
-        changes, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
+                      F.pmod(F.xxhash64("series"), F.lit(blocks)).cast("int").alias("block"))
+              .groupBy("block", "month").applyInArrow(
+                  _packed, "block int, month date, names array<string>, series binary, at binary, value binary"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    paired = (months.withColumn("other", other)
+              .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other"))
+    # In order of months, so that a task keeps no more of them than one.
+    ordered = paired.repartition("left", "right").sortWithinPartitions("left", "right", "month")
+    return ordered.groupBy("left", "right").applyInArrow(_correlated, "a string, b string, n long, correlation double")

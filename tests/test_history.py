@@ -57,3 +57,9 @@ def test_correlations_equal_numpy(spark, monkeypatch, width):
     assert found.keys() == expected.keys()
     for pair, (n, r) in expected.items():
         assert found[pair] == (n, None if r is None else pytest.approx(r, abs=1e-7))
+
+
+def test_pairs_are_finished_where_they_are_summed(spark):
+    rows = spark.createDataFrame([("a", T0, 1.0), ("b", T0, 2.0)], "s string, t timestamp, v double")
+    plan = C.correlations(rows, "s", "t", "v")._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "FlatMapGroupsInArrow"  # nothing gathers the parts of a pair afterwards
