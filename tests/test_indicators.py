@@ -134,3 +134,27 @@ def test_blocked_frame_keeps_each_row_once(spark):
     frame, w = blocked(df, ["crypto_id"], ["candle_time"], before=3, after=1, block_rows=4)
     assert own_rows(frame).count() == 25
     assert frame.count() == 25 + 3 * 6 + 6
+
+
+def test_live_features_of_many_ticks_equal_their_array_expressions(spark):
+    """Prices are made up; some are flat, zero or not a number."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from candlewick.functions import live as lv
+
+    draw, p = random.Random(4), F.col("prices")
+    series = [[draw.choice([1.0, 2.5, -3.0, 7.25] + [0.0, float("nan")] * (i % 5 == 0)) for _ in range(1 + i % 70)] for i in range(350)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(series + [[5.0] * 60])], "i int, prices array<double>")
+    single = {"sma_5": lv.sma(p, 5), "sma_50": lv.sma_50(p), "rsi": lv.rsi(p), "momentum_12": lv.momentum(p, 12),
+              "momentum_24": lv.momentum_24(p), "volatility_5": lv.volatility(p, 5), "volatility_24": lv.volatility(p, 24),
+              "price_change_4h": lv.price_change(p, 4), "roc_12": lv.roc(p, 11), "macd": lv.macd(p), "bb_position": lv.bb_position(p),
+              "atr": lv.atr(p), "sma_ratio_5_15": lv.safe_ratio(lv.sma(p, 5), lv.sma(p, 15), lv.sma(p, 5))}
+    found = lv.add_live_features(df)
+    assert "ArrowEvalPython" in found._jdf.queryExecution().toString()  # for many ticks at once
+    both = found.select(*(F.struct(F.col(c).alias("a"), e.alias("b")).alias(c) for c, e in single.items()))
+    for row in both.collect():
+        for c in single:
+            a, b = row[c]
+            assert (a is None) == (b is None) and (a is None or str(a) == str(b) or a == pytest.approx(b, rel=1e-12)), c
