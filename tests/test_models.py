@@ -227,3 +227,11 @@ def test_drawn_rows_are_counted_where_they_lie():
         for place, used in enumerate(inputs[s]):
             expected[c, s, place, row[used]] += times
     assert (tally(rows.ravel(), at * 4, classes, drawn, slot, inputs) == expected).all()
+
+
+def test_boosting_keeps_no_node_of_each_row(planted):
+    from candlewick.operators.modeling import ROWS_PER_BOOSTING_PARTITION, ROWS_PER_TRAINING_PARTITION
+
+    model = MD.fit_direction_model(planted, "boosted", {"maxIter": 1, "maxDepth": 2})
+    assert not model.stages[2].getClassifier().getCacheNodeIds()
+    assert ROWS_PER_BOOSTING_PARTITION > ROWS_PER_TRAINING_PARTITION
