@@ -229,9 +229,41 @@ def test_drawn_rows_are_counted_where_they_lie():
     assert (tally(rows.ravel(), at * 4, classes, drawn, slot, inputs) == expected).all()
 
 
+def test_nodes_are_ordered_by_number_without_comparing_records():
+    import time
+
+    import numpy as np
+
+    from candlewick.operators.forest import NODE, in_order
+
+    nodes = np.zeros(20_000, NODE)
+    nodes["node"] = np.random.default_rng(2).permutation(len(nodes))
+    nodes["share"][:, 0] = nodes["node"]
+
+    def seconds(order):
+        took = []
+        for _ in range(5):
+            began = time.process_time()
+            found = order()
+            took.append(time.process_time() - began)
+        return min(took), found
+
+    (fast, found), (slow, expected) = seconds(lambda: in_order([nodes[:500], nodes[500:]])), seconds(lambda: np.sort(nodes, order="node"))
+    assert (found == expected).all() and 2 * fast < slow
+
+
 def test_boosting_keeps_no_node_of_each_row(planted):
     from candlewick.operators.modeling import ROWS_PER_BOOSTING_PARTITION, ROWS_PER_TRAINING_PARTITION
 
     model = MD.fit_direction_model(planted, "boosted", {"maxIter": 1, "maxDepth": 2})
     assert not model.stages[2].getClassifier().getCacheNodeIds()
     assert ROWS_PER_BOOSTING_PARTITION > ROWS_PER_TRAINING_PARTITION
+
+
+def test_independent_jobs_run_side_by_side(spark):
+    import threading
+
+    from candlewick.session import side_by_side
+
+    both = threading.Barrier(2, timeout=60)
+    assert side_by_side(spark, [lambda n=n: (both.wait() >= 0) * spark.range(n).count() for n in (3, 4)]) == [3, 4]
